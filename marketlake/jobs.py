@@ -11,9 +11,11 @@ it starts from, and return what they wrote.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config
-from .operators import correlation, filters, series, staging
-from .plans import marts, reports
+from .operators import correlation, filters, merge, quality, series, staging
+from .plans import layers, loads, marts, reports
 from .session import new_run_folder
+from .streaming import ingest
+from .sources import landed
 from .sources.tables import TableFolder
 from .sources.warehouse import Warehouse
 
@@ -244,3 +246,160 @@ def currency_impact_summary(spark, tables_dir):
     summary = marts.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW)
     usd_daily = marts.usd_daily_performance(daily, t.instruments, _staged_rates(t))
     return marts.currency_impact_summary(summary, usd_daily, t.instruments)
+
+
+# -- landed input -------------------------------------------------------------------
+def _normalized(t: TableFolder) -> DataFrame:
+    return landed.normalize_price_bars(t.landed_bars, t.instruments)
+
+
+def normalize_price_bars(spark, tables_dir):
+    return _normalized(_tables(spark, tables_dir))
+
+
+def select_ingest_window(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DAILY_LOOKBACK_DAYS)
+
+
+def parse_fx_payloads(spark, tables_dir):
+    return landed.parse_fx_payloads(_tables(spark, tables_dir).landed_fx)
+
+
+def quarantine_bad_input(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return landed.quarantine_bad_input(t.landed_bars, t.landed_fx, t.instruments)
+
+
+def conform_raw_table(spark, tables_dir):
+    """Rule violations of the normalised bars; the raw tables are created if absent."""
+    t = _tables(spark, tables_dir)
+    _warehouse(spark, tables_dir).ensure_raw_tables()
+    return merge.price_rule_violations(_normalized(t))
+
+
+def new_rows_only(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return merge.new_rows_only(_normalized(t), t.price_history)
+
+
+def load_counts(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return merge.load_counts(_normalized(t), t.price_history)
+
+
+def ignored_revisions(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return merge.ignored_revisions(_normalized(t), t.price_history)
+
+
+# -- loads -------------------------------------------------------------------------
+def merge_price_history(spark, tables_dir):
+    """Merge every landed bar; returns the rows appended to the raw prices."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return loads.merge_price_history(wh, _normalized(t), config.DEFAULT_NOW).inserted
+
+
+def merge_exchange_rates(spark, tables_dir):
+    """Merge every landed rate payload; returns the rows appended to the raw rates."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return loads.merge_exchange_rates(wh, landed.parse_fx_payloads(t.landed_fx), config.DEFAULT_NOW).inserted
+
+
+def audited_load(spark, tables_dir):
+    """The daily load; returns its two audit rows."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return loads.audited_load(
+        wh, t.landed_bars, t.landed_fx, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DEFAULT_NOW
+    )
+
+
+def historical_backfill(spark, tables_dir):
+    """The 365-day backfill load; returns its two audit rows."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return loads.historical_backfill(
+        wh, t.landed_bars, t.landed_fx, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DEFAULT_NOW
+    )
+
+
+def incremental_ingest(spark, tables_dir):
+    """Stream the landed bars and payloads; returns the price rows appended."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    run = ingest.incremental_ingest(
+        wh,
+        ingest.LandingFiles(t.folder, "landed_bars.parquet"),
+        ingest.LandingFiles(t.folder, "landed_fx.parquet"),
+        t.instruments,
+        f"{wh.root}/streams",
+    )
+    return run.prices
+
+
+def incremental_rate_ingest(spark, tables_dir):
+    """Stream the landed rate payloads; returns the rate rows appended."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    run = ingest.incremental_ingest(
+        wh, None, ingest.LandingFiles(t.folder, "landed_fx.parquet"), t.instruments, f"{wh.root}/streams"
+    )
+    return run.rates
+
+
+# -- layers, checks, runs ------------------------------------------------------------
+def materialize_layers(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return layers.materialize_layers(wh, t.instruments, config.DEFAULT_NOW).summary
+
+
+def _built_models(t: TableFolder) -> dict:
+    staged = _staged_prices(t)
+    daily = marts.mart_daily_performance(staged)
+    return {
+        "stg_price_history": staged,
+        "stg_exchange_rates": _staged_rates(t),
+        "mart_daily_performance": daily,
+        "mart_executive_summary": marts.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW),
+    }
+
+
+def quality_report(spark, tables_dir):
+    return quality.quality_report(_built_models(_tables(spark, tables_dir)))
+
+
+def raw_quality_report(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return quality.raw_quality_report({"price_history": t.price_history, "exchange_rates": t.exchange_rates})
+
+
+def check_not_null(spark, tables_dir):
+    return quality.check_not_null(_staged_prices(_tables(spark, tables_dir)), "ticker_name")
+
+
+def check_unique(spark, tables_dir):
+    return quality.check_unique(_tables(spark, tables_dir).instruments, "ticker_name")
+
+
+def check_unique_combination(spark, tables_dir):
+    return quality.check_unique_combination(_staged_prices(_tables(spark, tables_dir)), ("ticker", "price_date"))
+
+
+def nightly_run(spark, tables_dir):
+    """Load, rebuild and check; returns the check report of the run."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    run = layers.nightly_run(
+        wh, t.landed_bars, t.landed_fx, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DEFAULT_NOW
+    )
+    return run.report
+
+
+def rebuild_daily_performance(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    return layers.rebuild_daily_performance(wh, t.landed_bars, t.instruments, config.DEFAULT_NOW)

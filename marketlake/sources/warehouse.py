@@ -9,6 +9,7 @@ folder of stored snapshots (``seed``); those files are only read.
 Mart tables are replaced in full on each build.
 """
 
+import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -64,9 +65,15 @@ class Warehouse:
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended to raw table ``name`` by this warehouse's loads."""
-        schema = RAW_TABLES[name]
+        return self._scan(name).select(*RAW_TABLES[name].names)
+
+    def _scan(self, name: str) -> DataFrame:
+        """Raw table ``name`` with its ``load_id`` column, empty tables included."""
         self.ensure_raw_tables()
-        return self.spark.read.schema(schema).parquet(self.raw_path(name)).select(*schema.names)
+        df = self.spark.read.schema(RAW_TABLES[name]).parquet(self.raw_path(name))
+        if LOAD_COLUMN not in df.columns:
+            df = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        return df
 
     def raw(self, name: str) -> DataFrame:
         """Raw table ``name``: the stored snapshot, if any, plus appended loads."""
@@ -80,13 +87,11 @@ class Warehouse:
 
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows one load appended to raw table ``name``."""
-        schema = RAW_TABLES[name]
-        return (
-            self.spark.read.schema(schema)
-            .parquet(self.raw_path(name))
-            .where(F.col(LOAD_COLUMN) == F.lit(load_id))
-            .select(*schema.names)
-        )
+        return self._scan(name).where(F.col(LOAD_COLUMN) == F.lit(load_id)).select(*RAW_TABLES[name].names)
+
+    def loads_named(self, name: str, prefix: str) -> DataFrame:
+        """The rows of every load of raw table ``name`` whose id starts with ``prefix``."""
+        return self._scan(name).where(F.col(LOAD_COLUMN).startswith(prefix)).select(*RAW_TABLES[name].names)
 
     def append_raw(self, name: str, rows: DataFrame, load_id: str) -> int:
         """Append ``rows`` to raw table ``name`` as load ``load_id``; returns the count.
@@ -99,27 +104,33 @@ class Warehouse:
         seen = Observation(f"append_{name}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         with self.single_writer(name):
-            (
-                typed.observe(seen, F.count(F.lit(1)).alias("rows"))
-                .withColumn(LOAD_COLUMN, F.lit(load_id))
-                .write.mode("append")
-                .partitionBy(LOAD_COLUMN)
-                .parquet(self.raw_path(name))
+            typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
+                self._load_path(self.raw_path(name), load_id)
             )
         return int(seen.get["rows"])
 
+    @staticmethod
+    def _load_path(table: str, load_id: str) -> str:
+        """Each load writes its own partition folder, so concurrent loads of
+        different tables never share a job's temporary output."""
+        return f"{table}/{LOAD_COLUMN}={load_id}"
+
     @contextmanager
-    def single_writer(self, name: str):
+    def single_writer(self, name: str, wait_seconds: float = 300.0):
         """Hold the write lock of raw table ``name``: one writer at a time.
 
-        The lock is a marker file created atomically next to the data; a
-        second writer fails fast instead of racing the insert-only merge.
+        The lock is a marker file created atomically next to the data. A
+        second writer waits for it up to ``wait_seconds``, then fails instead
+        of racing the insert-only merge.
         """
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.raw_path(name)}/_writer.lock")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.createNewFile(path):
-            raise ConcurrentWriteError(f"another writer holds {self.raw_path(name)}")
+        deadline = time.monotonic() + wait_seconds
+        while not fs.createNewFile(path):
+            if time.monotonic() > deadline:
+                raise ConcurrentWriteError(f"another writer holds {self.raw_path(name)}")
+            time.sleep(0.2)
         try:
             yield
         finally:
@@ -139,12 +150,8 @@ class Warehouse:
 
     def write_quarantine(self, rejects: DataFrame, load_id: str) -> None:
         """Set rejected input aside with its reason, one partition per load."""
-        (
-            rejects.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE.fields])
-            .withColumn(LOAD_COLUMN, F.lit(load_id))
-            .write.mode("append")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.quarantine_path())
+        rejects.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE.fields]).write.mode("append").parquet(
+            self._load_path(self.quarantine_path(), load_id)
         )
 
     def quarantine(self) -> DataFrame:
