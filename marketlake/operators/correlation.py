@@ -51,6 +51,7 @@ def grouped_correlation(pairs: DataFrame, group: str = "ticker_name", x: str = "
         F.stddev_samp(y).alias("_sy"),
     )
     defined = (F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-    corr = F.when(defined, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))
-    return g.select(group, "pairs", round_half_away(bounded, CORRELATION_PLACES).alias("correlation"))
+    ratio = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    # greatest/least skip NULLs, so the clamp stays inside the guard.
+    corr = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    return g.select(group, "pairs", round_half_away(corr, CORRELATION_PLACES).alias("correlation"))

@@ -40,7 +40,7 @@ def new_rows_only(batch: DataFrame, stored: DataFrame, key=PRICE_KEY) -> DataFra
 
     Matching is exact; NULL keys never match. Stored values play no part.
     """
-    return batch.join(stored.select(*key), list(key), "left_anti")
+    return batch.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
 
 
 def _bounded_to_batch_dates(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Reference SQL of the queries, for DuckDB, used as independent tests.
 
-Each ``.sql`` file beside the module that implements a query states what the
-query returns in plain SQL over the stored tables, registered as views under
-their own names.
+Modules named ``*_sql`` beside the code they check hold the statements as
+top-level constants and list them in ``REFERENCE_SQL``. Each statement reads
+the stored tables as views under their own names.
 """
 
-from pathlib import Path
+import importlib
+import pkgutil
 
-_ROOT = Path(__file__).parent
+import marketlake
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> SQL text, for every query that has reference SQL."""
     out = {}
-    for path in sorted(_ROOT.rglob("*.sql")):
-        out[path.stem] = path.read_text()
+    for mod in pkgutil.walk_packages(marketlake.__path__, "marketlake."):
+        if mod.name.endswith("_sql"):
+            out.update(importlib.import_module(mod.name).REFERENCE_SQL)
     return out
