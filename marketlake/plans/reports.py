@@ -106,7 +106,7 @@ def fx_trend(staged_rates: DataFrame, days: int = FX_TREND_WINDOW_DAYS, as_of=No
         labelled(F.col("rate_date"), "rate_date", "Date"),
         labelled(F.col("quote_currency"), "currency", "Currency"),
         labelled(F.col("rate"), "usd_rate", "USD Rate"),
-    ).orderBy("rate_date", "currency")
+    ).orderBy("rate_date", "currency", "usd_rate")
 
 
 def benchmark_correlation(

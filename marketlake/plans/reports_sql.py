@@ -93,7 +93,7 @@ FROM indexed""",
         STAGED_RATES,
         """SELECT rate_date, quote_currency AS currency, rate AS usd_rate FROM stg_exchange_rates
 WHERE rate_date >= (SELECT max(rate_date) FROM stg_exchange_rates) - 30
-ORDER BY rate_date, currency""",
+ORDER BY rate_date, currency, usd_rate""",
     ),
     "pair_with_benchmark": _q(PAIRS, "SELECT * FROM pairs"),
     "grouped_correlation": _q(PAIRS, "SELECT * FROM grouped"),
