@@ -43,15 +43,17 @@ def new_rows_only(batch: DataFrame, stored: DataFrame, key=PRICE_KEY) -> DataFra
     return batch.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
 
 
-def _bounded_to_batch_dates(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's date range.
-
-    A daily load touches a week of dates; bounding the target before the
-    anti join keeps its shuffle to those dates instead of the whole history.
-    The bounds are one scalar subquery, evaluated once.
+def _stored_on_batch_dates(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows dated on a day the batch touches.
+
+    A daily load covers a week of dates; filtering the target to them before
+    the anti join keeps its shuffle to those days instead of the whole
+    history. The batch's distinct dates are bounded by the calendar (366 a
+    year), so they are broadcast and the stored rows are filtered where they
+    are read.
     """
-    bounds = batch.select(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
-    return stored.where(F.col(column).between(bounds.getField("lo"), bounds.getField("hi")))
+    days = batch.select(column).distinct()
+    return stored.join(F.broadcast(days), column, "left_semi")
 
 
 def price_rule_violations(rows: DataFrame) -> DataFrame:
@@ -85,8 +87,9 @@ def price_inserts(batch: DataFrame, stored: DataFrame, now) -> DataFrame:
     ``batch`` holds normalised bars (with ``landed_at``); the result is in
     the raw price layout with ``ingested_at = now``.
     """
-    first = first_per_key(conforms(batch), PRICE_KEY, PRICE_PREFERENCE)
-    target = _bounded_to_batch_dates(stored, first, "date")
+    candidates = conforms(batch)
+    first = first_per_key(candidates, PRICE_KEY, PRICE_PREFERENCE)
+    target = _stored_on_batch_dates(stored, candidates, "date")
     fresh = new_rows_only(first, target, PRICE_KEY)
     return fresh.select(
         *[c for c in PRICE_HISTORY.names if c != "ingested_at"],
@@ -97,7 +100,7 @@ def price_inserts(batch: DataFrame, stored: DataFrame, now) -> DataFrame:
 def rate_inserts(batch: DataFrame, stored: DataFrame, now) -> DataFrame:
     """Rows an insert-only merge of parsed rates adds to the stored rates."""
     first = first_per_key(batch, RATE_KEY, RATE_PREFERENCE)
-    target = _bounded_to_batch_dates(stored, first, "rate_date")
+    target = _stored_on_batch_dates(stored, batch, "rate_date")
     fresh = new_rows_only(first, target, RATE_KEY)
     return fresh.select(
         *[c for c in EXCHANGE_RATES.names if c != "ingested_at"],
