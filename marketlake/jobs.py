@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import config
 from .operators import correlation, filters, merge, quality, series, staging
-from .plans import layers, loads, marts, reports
+from .plans import layers, loads, marts, monitoring, reports
 from .session import new_run_folder
 from .streaming import ingest
 from .sources import landed
@@ -403,3 +403,37 @@ def rebuild_daily_performance(spark, tables_dir):
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
     return layers.rebuild_daily_performance(wh, t.landed_bars, t.instruments, config.DEFAULT_NOW)
+
+
+# -- monitoring ------------------------------------------------------------------
+def fx_rate_staleness(spark, tables_dir):
+    """Per currency: age of the as-of rates behind the USD closes."""
+    t = _tables(spark, tables_dir)
+    return monitoring.fx_rate_staleness(marts.usd_close_all_currencies(_daily(t), t.instruments, _staged_rates(t)))
+
+
+def late_fills(spark, tables_dir):
+    """Per ticker: merged landed rows that fill stored gaps versus new days."""
+    t = _tables(spark, tables_dir)
+    inserted = merge.price_inserts(_normalized(t), t.price_history, config.DEFAULT_NOW)
+    return monitoring.late_fills(inserted, t.price_history)
+
+
+def revision_summary(spark, tables_dir):
+    """Per ticker and month: vendor revisions the insert-only merge ignored."""
+    t = _tables(spark, tables_dir)
+    return monitoring.revision_summary(_normalized(t), t.price_history)
+
+
+# -- layer scans and the audit log ----------------------------------------------------
+def scan_layer_table(spark, tables_dir):
+    """The raw price table as a layer scan: stored snapshot plus appended loads."""
+    return _warehouse(spark, tables_dir).raw("price_history")
+
+
+def append_ingestion_log(spark, tables_dir):
+    """Run the daily load and read back the audit rows it appended."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    loads.audited_load(wh, t.landed_bars, t.landed_fx, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DEFAULT_NOW)
+    return wh.appended("ingestion_log")

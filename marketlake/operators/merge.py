@@ -69,16 +69,19 @@ def price_rule_violations(rows: DataFrame) -> DataFrame:
     return rows.select("ticker", "date", "ticker_name", F.explode(broken).alias("rule"))
 
 
-def conforms(rows: DataFrame) -> DataFrame:
-    """Candidate rows that break none of the raw price table's rules."""
-    limits = PRICE_HISTORY_LENGTHS
-    ok = (
+def conforming(limits=PRICE_HISTORY_LENGTHS):
+    """True for a candidate row that breaks none of the raw price table's rules."""
+    return (
         F.col("ticker").isNotNull()
         & (F.length("ticker") <= limits["ticker"])
         & (F.col("ticker_name").isNull() | (F.length("ticker_name") <= limits["ticker_name"]))
         & F.col("date").isNotNull()
     )
-    return rows.where(ok)
+
+
+def conforms(rows: DataFrame) -> DataFrame:
+    """Candidate rows that break none of the raw price table's rules."""
+    return rows.where(conforming())
 
 
 def price_inserts(batch: DataFrame, stored: DataFrame, now) -> DataFrame:
@@ -123,13 +126,13 @@ def load_counts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     One aggregate per key first (so hot keys combine map-side), then one per
     ticker, with a rollup adding the total row (ticker NULL).
     """
-    stored_keys = stored.select(*PRICE_KEY).distinct().withColumn("_stored", F.lit(True))
-    valid = conforms(batch).select(*PRICE_KEY).distinct().withColumn("_valid", F.lit(True))
+    stored_keys = (
+        _stored_on_batch_dates(stored, batch, "date").select(*PRICE_KEY).distinct().withColumn("_stored", F.lit(True))
+    )
     per_key = (
         batch.groupBy(*PRICE_KEY)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(F.coalesce(conforming(), F.lit(False))).alias("_valid"))
         .join(stored_keys, list(PRICE_KEY), "left")
-        .join(valid, list(PRICE_KEY), "left")
     )
     stored_flag = F.coalesce(F.col("_stored"), F.lit(False))
     inserted = (~stored_flag) & F.coalesce(F.col("_valid"), F.lit(False))
