@@ -5,7 +5,9 @@ Every window here is partitioned by ticker and ordered by date. After
 de-duplication a ticker holds at most one row per calendar day, so a
 partition is bounded by the length of its history (366 rows a year)
 whatever the number of tickers or the volume of raw rows; the hash
-partitioning on ticker spreads tickers over tasks.
+partitioning on ticker spreads tickers over tasks. De-duplication itself
+runs on (ticker, date) keys with a map-side limit, so repeated copies of a
+key are cut down before any shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,18 +40,15 @@ def by_ticker(order: str = "price_date"):
 def one_row_per_day(staged: DataFrame) -> DataFrame:
     """One staged row per (ticker, price_date), chosen by ``DAY_PREFERENCE``.
 
-    The explicit hash partitioning on ticker serves both this step and the
-    daily windows after it, so the whole daily mart costs one shuffle.
+    Spark limits each (ticker, price_date) group to its first row on the map
+    side before the shuffle, so copies of one key, however many, never reach
+    a single task together. The daily windows then shuffle the de-duplicated
+    rows by ticker.
     """
     per_day = Window.partitionBy("ticker", "price_date").orderBy(
         *[F.col(c).asc_nulls_last() for c in DAY_PREFERENCE]
     )
-    return (
-        staged.repartition("ticker")
-        .withColumn("_day_rank", F.row_number().over(per_day))
-        .where(F.col("_day_rank") == 1)
-        .drop("_day_rank")
-    )
+    return staged.withColumn("_day_rank", F.row_number().over(per_day)).where(F.col("_day_rank") == 1).drop("_day_rank")
 
 
 def add_daily_metrics(
@@ -68,21 +67,18 @@ def add_daily_metrics(
     deviation of the already rounded returns, NULL until two are present.
     """
     w = by_ticker(order)
-    return (
-        df.withColumn(prev_name, F.lag(value).over(w))
-        .withColumn(return_name, percent_change(F.col(value), F.col(prev_name), RETURN_PLACES))
-        .withColumn(
-            average_name,
-            round_half_away(F.avg(value).over(w.rowsBetween(-(AVERAGE_ROWS - 1), 0)), METRIC_PLACES),
-        )
-        .withColumn(
-            volatility_name,
-            round_half_away(
-                F.stddev_samp(return_name).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), 0)),
-                METRIC_PLACES,
+    prev = F.lag(value).over(w)
+    with_returns = df.withColumns(
+        {
+            prev_name: prev,
+            return_name: percent_change(F.col(value), prev, RETURN_PLACES),
+            average_name: round_half_away(
+                F.avg(value).over(w.rowsBetween(-(AVERAGE_ROWS - 1), 0)), METRIC_PLACES
             ),
-        )
+        }
     )
+    volatility = F.stddev_samp(return_name).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), 0))
+    return with_returns.withColumn(volatility_name, round_half_away(volatility, METRIC_PLACES))
 
 
 def previous_close(daily_rows: DataFrame) -> DataFrame:

@@ -57,20 +57,27 @@ class Warehouse:
 
     def ensure_raw_tables(self) -> None:
         """Create the raw tables that do not exist yet, empty and typed."""
-        for name, schema in RAW_TABLES.items():
-            path = self.raw_path(name)
-            if not self._exists(path, schema):
-                empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
-                empty.write.mode("append").partitionBy(LOAD_COLUMN).parquet(path)
+        for name in RAW_TABLES:
+            self.ensure_raw_table(name)
+
+    def ensure_raw_table(self, name: str) -> None:
+        schema = RAW_TABLES[name]
+        path = self.raw_path(name)
+        if not self._exists(path, schema):
+            empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+            empty.write.mode("append").partitionBy(LOAD_COLUMN).parquet(path)
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended to raw table ``name`` by this warehouse's loads."""
         return self._scan(name).select(*RAW_TABLES[name].names)
 
     def _scan(self, name: str) -> DataFrame:
-        """Raw table ``name`` with its ``load_id`` column, empty tables included."""
-        self.ensure_raw_tables()
-        df = self.spark.read.schema(RAW_TABLES[name]).parquet(self.raw_path(name))
+        """Raw table ``name`` with its ``load_id`` column; empty when no load wrote it yet."""
+        schema = RAW_TABLES[name]
+        path = self.raw_path(name)
+        if not self._exists(path, schema):
+            return self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        df = self.spark.read.schema(schema).parquet(path)
         if LOAD_COLUMN not in df.columns:
             df = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
         return df
@@ -100,7 +107,7 @@ class Warehouse:
         evaluated exactly once.
         """
         schema = RAW_TABLES[name]
-        self.ensure_raw_tables()
+        self.ensure_raw_table(name)
         seen = Observation(f"append_{name}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         with self.single_writer(name):

@@ -19,9 +19,11 @@ def _shuffles(text: str) -> int:
     return sum(1 for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line and "Broadcast" not in line and "Reused" not in line)
 
 
-def test_daily_mart_shuffles_once(spark, tables_small):
+def test_daily_mart_limits_copies_before_its_two_shuffles(spark, tables_small):
     text = plan_text(jobs._daily(jobs._tables(spark, tables_small)))
-    assert _shuffles(text) == 1
+    # One shuffle on (ticker, date) for de-duplication, one on ticker for the windows.
+    assert _shuffles(text) == 2
+    assert "WindowGroupLimit" in text and "Partial" in text
 
 
 def test_currency_mart_has_no_nested_loop_join(spark, tables_small):
