@@ -30,6 +30,8 @@ class LayerBuild:
 def materialize_layers(wh: Warehouse, instruments: DataFrame, now) -> LayerBuild:
     """Publish staging views and replace the three marts; returns the models.
 
+    The staging views and the written marts are also registered as session
+    views under their model names, so SQL users can query them directly.
     ``summary`` holds one row per model: name, layer, kind and row count.
     """
     spark = wh.spark
@@ -40,6 +42,12 @@ def materialize_layers(wh: Warehouse, instruments: DataFrame, now) -> LayerBuild
     daily = wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices))
     impact = wh.write_mart("mart_currency_impact", marts.mart_currency_impact(stg_prices, stg_rates, instruments))
     summary = wh.write_mart("mart_executive_summary", marts.mart_executive_summary(daily, instruments, now))
+    for name, table in (
+        ("mart_daily_performance", daily),
+        ("mart_currency_impact", impact),
+        ("mart_executive_summary", summary),
+    ):
+        table.createOrReplaceTempView(name)
     models = {
         "stg_price_history": stg_prices,
         "stg_exchange_rates": stg_rates,

@@ -145,7 +145,10 @@ def price_rejects(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.col("landed_at").alias("at"),
         F.lit("untracked_ticker").alias("reason"),
     )
-    no_bars = instruments.select("ticker").join(landed_bars.select("ticker"), "ticker", "left_anti").select(
+    # Distinct landed tickers first: the aggregate runs partially on the map
+    # side, so a ticker polled all day sends one row per task, not every bar.
+    landed_tickers = landed_bars.select("ticker").distinct()
+    no_bars = instruments.select("ticker").join(landed_tickers, "ticker", "left_anti").select(
         F.lit("prices").alias("source"),
         F.col("ticker").alias("item"),
         F.lit(None).cast("timestamp").alias("at"),

@@ -210,3 +210,12 @@ def test_nightly_run_rebuilds_and_checks(spark, scratch, tables_small):
     # The stored snapshot has NULL names and repeated keys, so the run fails.
     assert ("stg_price_history", "not_null", "ticker_name") in failed
     assert not run.passed
+
+
+def test_command_line_exit_status(spark, scratch, tables_odd):
+    from marketlake import cli
+
+    status = cli.main(["check", "--tables", tables_odd, "--warehouse", scratch])
+    # The odd tables hold NULL names and repeated keys: the checks fail.
+    assert status == 1
+    assert spark.table("mart_daily_performance").count() > 0
