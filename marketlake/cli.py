@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True, help="shared folder for raw loads, marts and logs")
     p.add_argument("--as-of", default=config.DEFAULT_LOAD_AS_OF.isoformat(), help="run date (YYYY-MM-DD)")
     p.add_argument("--backfill", action="store_true", help="load 365 days of bars instead of 7")
+    p.add_argument("--database", default=None, help="catalog database for bucketed mart tables")
     return p
 
 
@@ -39,7 +40,7 @@ def main(argv=None) -> int:
     as_of = dt.date.fromisoformat(args.as_of)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     t = TableFolder(spark, args.tables)
-    wh = Warehouse(spark, args.warehouse, seed=args.tables)
+    wh = Warehouse(spark, args.warehouse, seed=args.tables, database=args.database)
     if args.command == "nightly":
         run = layers.nightly_run(wh, t.landed_bars, t.landed_fx, t.instruments, as_of, now)
         run.load_log.show(truncate=False)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import config
 from .operators import correlation, filters, merge, quality, series, staging
 from .plans import layers, loads, marts, monitoring, reports
-from .session import new_run_folder
+from .session import new_run_folder, run_database
 from .streaming import ingest
 from .sources import landed
 from .sources.tables import TableFolder
@@ -26,7 +26,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark), seed=tables_dir)
+    root = new_run_folder(spark)
+    return Warehouse(spark, root, seed=tables_dir, database=run_database(root))
 
 
 def _staged_prices(t: TableFolder) -> DataFrame:
@@ -79,7 +80,7 @@ def mart_daily_performance(spark, tables_dir):
     """The daily mart, written as a mart table and read back."""
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
-    return wh.write_mart("mart_daily_performance", _daily(t))
+    return wh.write_mart("mart_daily_performance", _daily(t), **marts.DAILY_LAYOUT)
 
 
 def previous_close(spark, tables_dir):
@@ -137,7 +138,7 @@ def mart_executive_summary(spark, tables_dir):
     """The summary, built from the written daily mart and written as a mart table."""
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
-    daily = wh.write_mart("mart_daily_performance", _daily(t))
+    daily = wh.write_mart("mart_daily_performance", _daily(t), **marts.DAILY_LAYOUT)
     summary = marts.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW)
     return wh.write_mart("mart_executive_summary", summary)
 

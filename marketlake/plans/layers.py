@@ -39,7 +39,7 @@ def materialize_layers(wh: Warehouse, instruments: DataFrame, now) -> LayerBuild
     stg_rates = staging.stg_exchange_rates(wh.raw("exchange_rates"))
     stg_prices.createOrReplaceTempView("stg_price_history")
     stg_rates.createOrReplaceTempView("stg_exchange_rates")
-    daily = wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices))
+    daily = wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices), **marts.DAILY_LAYOUT)
     impact = wh.write_mart("mart_currency_impact", marts.mart_currency_impact(stg_prices, stg_rates, instruments))
     summary = wh.write_mart("mart_executive_summary", marts.mart_executive_summary(daily, instruments, now))
     for name, table in (
@@ -105,4 +105,4 @@ def rebuild_daily_performance(wh: Warehouse, landed_bars: DataFrame, instruments
     """
     loads.merge_price_history(wh, landed.normalize_price_bars(landed_bars, instruments), now)
     stg_prices = staging.stg_price_history(wh.raw("price_history").select(*PRICE_HISTORY.names))
-    return wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices))
+    return wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices), **marts.DAILY_LAYOUT)

@@ -31,6 +31,11 @@ DAILY_COLUMNS = (
     "rolling_30d_volatility",
 )
 
+# How the daily mart is laid out when written: bucketed by ticker and sorted
+# by date within each bucket, so that the summary and the key checks read it
+# already partitioned.
+DAILY_LAYOUT = {"bucket_by": ("ticker",), "sort_by": ("ticker", "price_date")}
+
 SUMMARY_COLUMNS = (
     "ticker",
     "ticker_name",

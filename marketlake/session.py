@@ -33,3 +33,8 @@ def new_run_id() -> str:
 def new_run_folder(spark: SparkSession, prefix: str = "marketlake") -> str:
     """A folder no earlier run has used, below the shared folder."""
     return f"{shared_folder(spark)}/{prefix}/{new_run_id()}"
+
+
+def run_database(run_folder: str) -> str:
+    """A catalog database name for the tables of one run folder."""
+    return "marketlake_" + run_folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "")[:20]

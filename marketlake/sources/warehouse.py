@@ -32,10 +32,18 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    """Tables of one warehouse folder.
+
+    With ``database`` set, marts written with a bucketing key are also
+    registered as bucketed tables of that catalog database, so jobs reading
+    them by that key (the summary, the checks) need no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self.database = database
 
     # -- locations -------------------------------------------------------
     def raw_path(self, name: str) -> str:
@@ -144,8 +152,26 @@ class Warehouse:
             fs.delete(path, False)
 
     # -- marts, views and quarantine ------------------------------------------
-    def write_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace mart ``name`` in full and return the written table."""
+    def write_mart(self, name: str, rows: DataFrame, bucket_by=None, sort_by=None, buckets: int | None = None) -> DataFrame:
+        """Replace mart ``name`` in full and return the written table.
+
+        ``bucket_by`` hash-buckets the files on those columns (``buckets``
+        defaults to the session's shuffle partitions) and keeps each bucket
+        sorted by ``sort_by``; it needs ``database``.
+        """
+        if bucket_by and self.database:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            writer = (
+                rows.write.mode("overwrite")
+                .format("parquet")
+                .option("path", self.mart_path(name))
+                .bucketBy(n, *bucket_by)
+            )
+            if sort_by:
+                writer = writer.sortBy(*sort_by)
+            writer.saveAsTable(f"`{self.database}`.`{name}`")
+            return self.spark.table(f"`{self.database}`.`{name}`")
         rows.write.mode("overwrite").parquet(self.mart_path(name))
         return self.mart(name, rows.schema)
 

@@ -32,13 +32,16 @@ def test_currency_mart_has_no_nested_loop_join(spark, tables_small):
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
-def test_summary_shuffles_once_over_the_daily_rows(spark, tables_small):
-    t = jobs._tables(spark, tables_small)
+def test_summary_over_the_written_daily_mart_needs_no_shuffle(spark, tables_small):
+    from marketlake.operators import quality
     from marketlake.plans import marts
 
-    daily = jobs._warehouse(spark, tables_small).write_mart("mart_daily_performance", jobs._daily(t))
-    text = plan_text(marts.mart_executive_summary(daily, t.instruments, "2025-01-01 00:00:00"))
-    assert _shuffles(text) <= 2  # the ticker shuffle, plus the instruments side when not broadcast
+    t = jobs._tables(spark, tables_small)
+    daily = jobs._warehouse(spark, tables_small).write_mart("mart_daily_performance", jobs._daily(t), **marts.DAILY_LAYOUT)
+    summary = plan_text(marts.mart_executive_summary(daily, t.instruments, "2025-01-01 00:00:00"))
+    assert "Bucketed: true" in summary
+    assert _shuffles(summary) == 0
+    assert _shuffles(plan_text(quality.check_unique_combination(daily, ("ticker", "price_date")))) == 0
 
 
 @pytest.mark.parametrize(
