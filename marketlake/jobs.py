@@ -11,7 +11,7 @@ it starts from, and return what they wrote.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config
-from .operators import correlation, filters, merge, quality, series, staging
+from .operators import correlation, filters, fx, merge, quality, series, staging
 from .plans import layers, loads, marts, monitoring, reports
 from .session import new_run_folder, run_database
 from .streaming import ingest
@@ -72,7 +72,7 @@ def distinct_price_dates(spark, tables_dir):
 def tag_currency(spark, tables_dir):
     t = _tables(spark, tables_dir)
     tickers = _staged_prices(t).select("ticker").distinct()
-    return marts.fx.tag_currency(tickers, t.instruments)
+    return fx.tag_currency(tickers, t.instruments)
 
 
 # -- daily mart and its parts ---------------------------------------------------

@@ -88,11 +88,9 @@ def run_checks(models: dict, declared: dict, name_column: str = "model") -> Data
     order: name, check, columns, failures, passed.
     """
     parts = []
-    for order, (name, (key_columns, checks)) in enumerate(declared.items()):
+    for name, (key_columns, checks) in declared.items():
         rows = _evaluate_model(models[name], checks, key_columns)
-        parts.append(
-            rows.withColumn(name_column, F.lit(name)).withColumn("_model_order", F.lit(order))
-        )
+        parts.append(rows.withColumn(name_column, F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

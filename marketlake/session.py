@@ -17,7 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            folder = None
     if not folder:
         raise WorkFolderMissing(
             "set spark.checkpoint.dir to a folder on shared storage before running write jobs"

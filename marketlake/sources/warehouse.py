@@ -134,13 +134,20 @@ class Warehouse:
     def single_writer(self, name: str, wait_seconds: float = 300.0):
         """Hold the write lock of raw table ``name``: one writer at a time.
 
-        The lock is a marker file created atomically next to the data. A
-        second writer waits for it up to ``wait_seconds``, then fails instead
-        of racing the insert-only merge.
+        The lock is a marker file created atomically next to the data through
+        the Hadoop file system of the table's path. A second writer waits for
+        it up to ``wait_seconds``, then fails instead of racing the
+        insert-only merge. Sessions without a local JVM (Spark Connect)
+        cannot create it; there the caller must serialise loads itself.
         """
-        jvm = self.spark.sparkContext._jvm
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        except Exception:  # no local JVM: run unlocked
+            yield
+            return
         path = jvm.org.apache.hadoop.fs.Path(f"{self.raw_path(name)}/_writer.lock")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs = path.getFileSystem(conf)
         deadline = time.monotonic() + wait_seconds
         while not fs.createNewFile(path):
             if time.monotonic() > deadline:
