@@ -1,10 +1,12 @@
 """The warehouse layout: raw tables, staging views, mart tables, quarantine.
 
-Raw tables are append-only. Each load writes its rows into its own
-``load_id=<run id>`` partition, so the rows of one load can be read back
-exactly (they are what the load inserted) and tie to its audit log row,
-and no load ever rewrites stored files. A warehouse may start from a
-folder of stored snapshots (``seed``); those files are only read.
+Raw tables are append-only. Price and rate rows are partitioned by the
+month of their date and then by ``load_id=<run id>``: a load's rows can be
+read back exactly (they are what it inserted) and tie to its audit log row,
+no load ever rewrites stored files, and a merge reads only the months its
+batch touches (Spark prunes the other partitions at run time). A warehouse
+may start from a folder of stored snapshots (``seed``); those files are only
+read.
 
 Mart tables are replaced in full on each build.
 """
@@ -25,6 +27,14 @@ RAW_TABLES = {
     "ingestion_log": INGESTION_LOG,
 }
 LOAD_COLUMN = "load_id"
+MONTH_COLUMN = "month"
+# The date column whose month partitions each raw table.
+MONTH_OF = {"price_history": "date", "exchange_rates": "rate_date"}
+
+
+def month_of(column: str):
+    """The first day of the month of a date column: the partition value."""
+    return F.trunc(F.col(column), "month")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -68,28 +78,53 @@ class Warehouse:
         for name in RAW_TABLES:
             self.ensure_raw_table(name)
 
+    def _partitioning(self, name: str) -> list:
+        return [MONTH_COLUMN, LOAD_COLUMN] if name in MONTH_OF else [LOAD_COLUMN]
+
     def ensure_raw_table(self, name: str) -> None:
         schema = RAW_TABLES[name]
         path = self.raw_path(name)
         if not self._exists(path, schema):
             empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
-            empty.write.mode("append").partitionBy(LOAD_COLUMN).parquet(path)
+            if name in MONTH_OF:
+                empty = empty.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
+            empty.write.mode("append").partitionBy(*self._partitioning(name)).parquet(path)
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended to raw table ``name`` by this warehouse's loads."""
         return self._scan(name).select(*RAW_TABLES[name].names)
 
     def _scan(self, name: str) -> DataFrame:
-        """Raw table ``name`` with its ``load_id`` column; empty when no load wrote it yet."""
+        """Raw table ``name`` with its partition columns; empty when no load wrote it yet."""
         schema = RAW_TABLES[name]
         path = self.raw_path(name)
-        if not self._exists(path, schema):
-            return self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
-        df = self.spark.read.schema(schema).parquet(path)
+        if self._exists(path, schema):
+            df = self.spark.read.schema(schema).parquet(path)
+        else:
+            df = self.spark.createDataFrame([], schema)
         if LOAD_COLUMN not in df.columns:
             df = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        if name in MONTH_OF and MONTH_COLUMN not in df.columns:
+            df = df.withColumn(MONTH_COLUMN, F.lit(None).cast("date"))
         return df
 
+    def raw_in_months_of(self, name: str, batch: DataFrame) -> DataFrame:
+        """Raw table ``name`` limited to the months the ``batch`` rows fall in.
+
+        The batch's distinct months (bounded by the calendar) are broadcast to
+        a semi join on the month partition column, so Spark skips the stored
+        partitions of every other month. Stored snapshots outside the
+        warehouse are filtered by the same months row by row.
+        """
+        column = MONTH_OF[name]
+        months = F.broadcast(batch.select(month_of(column).alias(MONTH_COLUMN)).distinct())
+        appended = self._scan(name).join(months, MONTH_COLUMN, "left_semi").select(*RAW_TABLES[name].names)
+        if self.seed is None or not self._exists(table_path(self.seed, name), RAW_TABLES[name]):
+            return appended
+        stored = read_table(self.spark, self.seed, name)
+        stored = stored.withColumn(MONTH_COLUMN, month_of(column)).join(months, MONTH_COLUMN, "left_semi")
+        return stored.select(*RAW_TABLES[name].names).unionByName(appended)
+
     def raw(self, name: str) -> DataFrame:
         """Raw table ``name``: the stored snapshot, if any, plus appended loads."""
         appended = self.appended(name)
@@ -118,10 +153,20 @@ class Warehouse:
         self.ensure_raw_table(name)
         seen = Observation(f"append_{name}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        observed = typed.observe(seen, F.count(F.lit(1)).alias("rows"))
         with self.single_writer(name):
-            typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-                self._load_path(self.raw_path(name), load_id)
-            )
+            if name in MONTH_OF:
+                # Appends to one table are serialised by the lock, so the
+                # partitioned write never shares its output folder.
+                (
+                    observed.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
+                    .withColumn(LOAD_COLUMN, F.lit(load_id))
+                    .write.mode("append")
+                    .partitionBy(MONTH_COLUMN, LOAD_COLUMN)
+                    .parquet(self.raw_path(name))
+                )
+            else:
+                observed.write.mode("append").parquet(self._load_path(self.raw_path(name), load_id))
         return int(seen.get["rows"])
 
     @staticmethod
