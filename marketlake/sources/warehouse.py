@@ -15,7 +15,7 @@ import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import EXCHANGE_RATES, INGESTION_LOG, PRICE_HISTORY, QUARANTINE
@@ -146,28 +146,30 @@ class Warehouse:
     def append_raw(self, name: str, rows: DataFrame, load_id: str) -> int:
         """Append ``rows`` to raw table ``name`` as load ``load_id``; returns the count.
 
-        The count is observed while the rows are written, so the input is
-        evaluated exactly once.
+        The input is evaluated once, by the write. The count is read back from
+        the load's own partition (Parquet footers only), so it is exactly what
+        was written and never re-evaluates an anti join against the grown table.
         """
         schema = RAW_TABLES[name]
         self.ensure_raw_table(name)
-        seen = Observation(f"append_{name}")
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        observed = typed.observe(seen, F.count(F.lit(1)).alias("rows"))
+        observed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         with self.single_writer(name):
             if name in MONTH_OF:
                 # Appends to one table are serialised by the lock, so the
-                # partitioned write never shares its output folder.
+                # partitioned write never shares its output folder. The
+                # rebalance groups each month's rows into few, well-sized
+                # files (a large month is split, small ones are merged).
                 (
                     observed.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
                     .withColumn(LOAD_COLUMN, F.lit(load_id))
+                    .hint("rebalance", MONTH_COLUMN)
                     .write.mode("append")
                     .partitionBy(MONTH_COLUMN, LOAD_COLUMN)
                     .parquet(self.raw_path(name))
                 )
             else:
                 observed.write.mode("append").parquet(self._load_path(self.raw_path(name), load_id))
-        return int(seen.get["rows"])
+        return self.load_rows(name, load_id).count()
 
     @staticmethod
     def _load_path(table: str, load_id: str) -> str:

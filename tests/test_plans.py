@@ -72,3 +72,21 @@ def test_scans_read_only_needed_columns(spark, tables_small):
     text = plan_text(jobs.fx_trend(spark, tables_small))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("ingested_at" not in line for line in schemas)
+
+
+def test_second_load_prunes_stored_months(spark, tables_small, scratch):
+    from marketlake import config
+    from marketlake.operators import merge
+    from marketlake.plans import loads
+    from marketlake.sources import landed
+    from marketlake.sources.warehouse import Warehouse
+
+    t = jobs._tables(spark, tables_small)
+    wh = Warehouse(spark, scratch, seed=tables_small)
+    loads.merge_price_history(wh, jobs._normalized(t), config.DEFAULT_NOW)
+    window = landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, 7)
+    stored = wh.raw_in_months_of("price_history", merge.conforms(window))
+    text = plan_text(merge.price_inserts(window, stored, config.DEFAULT_NOW))
+    scans = [line for line in text.splitlines() if "PartitionFilters" in line and "dynamicpruningexpression(month" in line]
+    assert scans, "the appended raw months are not pruned"
+    assert "LessThanOrEqual(date,2024-12-31)" in text
