@@ -137,24 +137,32 @@ def parse_fx_payloads(landed_fx: DataFrame, currencies=TRACKED_CURRENCIES) -> Da
     )
 
 
-def price_rejects(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Bars of untracked tickers, and tracked tickers that got no bars."""
-    untracked = landed_bars.join(instruments.select("ticker"), "ticker", "left_anti").select(
+def untracked_bars(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Bars whose ticker matches no instrument exactly, as rejects."""
+    return landed_bars.join(instruments.select("ticker"), "ticker", "left_anti").select(
         F.lit("prices").alias("source"),
         F.col("ticker").alias("item"),
         F.col("landed_at").alias("at"),
         F.lit("untracked_ticker").alias("reason"),
     )
+
+
+def tickers_without_bars(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Tracked tickers that got no bars at all, as rejects."""
     # Distinct landed tickers first: the aggregate runs partially on the map
     # side, so a ticker polled all day sends one row per task, not every bar.
     landed_tickers = landed_bars.select("ticker").distinct()
-    no_bars = instruments.select("ticker").join(landed_tickers, "ticker", "left_anti").select(
+    return instruments.select("ticker").join(landed_tickers, "ticker", "left_anti").select(
         F.lit("prices").alias("source"),
         F.col("ticker").alias("item"),
         F.lit(None).cast("timestamp").alias("at"),
         F.lit("no_bars").alias("reason"),
     )
-    return untracked.unionByName(no_bars)
+
+
+def price_rejects(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Bars of untracked tickers, and tracked tickers that got no bars."""
+    return untracked_bars(landed_bars, instruments).unionByName(tickers_without_bars(landed_bars, instruments))
 
 
 def fx_rejects(landed_fx: DataFrame, currencies=TRACKED_CURRENCIES) -> DataFrame:

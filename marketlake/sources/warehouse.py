@@ -152,7 +152,7 @@ class Warehouse:
         """
         schema = RAW_TABLES[name]
         self.ensure_raw_table(name)
-        observed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         with self.single_writer(name):
             if name in MONTH_OF:
                 # Appends to one table are serialised by the lock, so the
@@ -160,7 +160,7 @@ class Warehouse:
                 # rebalance groups each month's rows into few, well-sized
                 # files (a large month is split, small ones are merged).
                 (
-                    observed.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
+                    typed.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
                     .withColumn(LOAD_COLUMN, F.lit(load_id))
                     .hint("rebalance", MONTH_COLUMN)
                     .write.mode("append")
@@ -168,7 +168,7 @@ class Warehouse:
                     .parquet(self.raw_path(name))
                 )
             else:
-                observed.write.mode("append").parquet(self._load_path(self.raw_path(name), load_id))
+                typed.write.mode("append").parquet(self._load_path(self.raw_path(name), load_id))
         return self.load_rows(name, load_id).count()
 
     @staticmethod
