@@ -426,6 +426,13 @@ def revision_summary(spark, tables_dir):
     return monitoring.revision_summary(_normalized(t), t.price_history)
 
 
+def usd_return_attribution(spark, tables_dir):
+    """Per ticker and day: the USD return split into price and currency parts."""
+    t = _tables(spark, tables_dir)
+    daily = _daily(t)
+    return monitoring.usd_return_attribution(daily, marts.usd_daily_performance(daily, t.instruments, _staged_rates(t)))
+
+
 # -- layer scans and the audit log ----------------------------------------------------
 def scan_layer_table(spark, tables_dir):
     """The raw price table as a layer scan: stored snapshot plus appended loads."""

@@ -1,6 +1,6 @@
 """Monitoring of loads and conversions: how stale the rates behind USD
-closes are, how much late deliveries backfill, and which vendor revisions
-the insert-only merge leaves out."""
+closes are, how much late deliveries backfill, which vendor revisions the
+insert-only merge leaves out, and how much of a USD return is currency."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +57,29 @@ def revision_summary(batch: DataFrame, stored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("revisions"),
         round_half_away(F.max(F.when(F.col("stored_close") != 0, move)), 4).alias("max_close_move_pct"),
     )
+
+
+def usd_return_attribution(daily: DataFrame, usd_daily: DataFrame) -> DataFrame:
+    """Per ticker and day: the USD return split into price and currency parts.
+
+    Over the days that have both a native and a USD daily return:
+    ``(1 + usd) = (1 + native) * (1 + currency)``, so the currency part is
+    ``((1 + usd/100) / (1 + native/100) - 1) * 100``, 4 places; NULL when the
+    native return is -100%. Both inputs are partitioned by ticker already, so
+    the join adds no shuffle of its own when they come from one plan.
+    """
+    native = daily.select("ticker", "price_date", F.col("daily_return_pct").alias("native_return_pct"))
+    usd = usd_daily.select("ticker", "price_date", "currency", F.col("daily_return_usd_pct").alias("usd_return_pct"))
+    both = native.join(usd, ["ticker", "price_date"], "inner").where(
+        F.col("native_return_pct").isNotNull() & F.col("usd_return_pct").isNotNull()
+    )
+    growth = F.try_divide(F.lit(1.0) + F.col("usd_return_pct") / F.lit(100.0), F.lit(1.0) + F.col("native_return_pct") / F.lit(100.0))
+    currency_part = F.when(F.col("native_return_pct") != F.lit(-100.0), (growth - F.lit(1.0)) * F.lit(100.0))
+    return both.select(
+        "ticker",
+        "price_date",
+        "currency",
+        "native_return_pct",
+        "usd_return_pct",
+        round_half_away(currency_part, 4).alias("currency_return_pct"),
+    )

@@ -2,7 +2,7 @@
 
 from ..operators.merge_sql import PRICE_MERGE
 from ..sources.landed_sql import NORMALIZED
-from .marts_sql import USD_CLOSES
+from .marts_sql import USD_CLOSES, USD_DAILY
 
 
 def _q(ctes: str, select: str) -> str:
@@ -10,6 +10,16 @@ def _q(ctes: str, select: str) -> str:
 
 
 REFERENCE_SQL = {
+    "usd_return_attribution": _q(
+        USD_DAILY,
+        """SELECT d.ticker, d.price_date, u.currency, d.daily_return_pct AS native_return_pct,
+       u.daily_return_usd_pct AS usd_return_pct,
+       CASE WHEN d.daily_return_pct <> -100
+            THEN round(((1.0 + u.daily_return_usd_pct / 100.0) / (1.0 + d.daily_return_pct / 100.0) - 1.0) * 100.0 * 10000.0) / 10000.0
+       END AS currency_return_pct
+FROM mart_daily_performance d JOIN usd_daily_performance u ON d.ticker = u.ticker AND d.price_date = u.price_date
+WHERE d.daily_return_pct IS NOT NULL AND u.daily_return_usd_pct IS NOT NULL""",
+    ),
     "fx_rate_staleness": _q(
         USD_CLOSES,
         """SELECT currency, count(*) AS conversions, count(*) FILTER (WHERE fx_rate_date IS NULL) AS missing_rate,
