@@ -64,9 +64,14 @@ def pair_rates(staged_rates: DataFrame, quote: str, base: str = BASE_CURRENCY) -
 
 
 def asof_pair_rate(staged_prices: DataFrame, staged_rates: DataFrame, quote: str, base: str = BASE_CURRENCY) -> DataFrame:
-    """For each distinct price date, the newest ``base``/``quote`` rate on or before it."""
-    dates = staged_prices.select("price_date").distinct()
-    return asof_rates(dates, pair_rates(staged_rates, quote, base))
+    """For each distinct price date, the newest ``base``/``quote`` rate on or before it.
+
+    Keyed by the quote currency like the multi-currency lookup, so the one
+    window partition holds that currency's dates and rates only.
+    """
+    dates = staged_prices.select(F.lit(quote).alias("currency"), "price_date").distinct()
+    rates = pair_rates(staged_rates, quote, base).withColumn("currency", F.lit(quote))
+    return asof_rates(dates, rates, keys=["currency"]).drop("currency")
 
 
 def attach_rate(rows: DataFrame, by_date: DataFrame, on=("price_date",)) -> DataFrame:
