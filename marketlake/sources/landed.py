@@ -67,39 +67,40 @@ def select_ingest_window(landed_bars: DataFrame, instruments: DataFrame, as_of,
     return rows.where(F.col("date").between(F.date_sub(as_date(day), lookback_days), as_date(day)))
 
 
-def _payload_schema(currencies) -> T.StructType:
-    rates = T.StructType([T.StructField(code, T.StringType()) for code in currencies])
-    return T.StructType(
-        [
-            T.StructField("result", T.StringType()),
-            T.StructField("rates", rates),
-            T.StructField("_malformed", T.StringType()),
-        ]
-    )
+# The payload's envelope: any JSON value converts to text, so only invalid
+# JSON or a non-object payload fails this parse.
+_ENVELOPE = T.StructType(
+    [
+        T.StructField("result", T.StringType()),
+        T.StructField("rates", T.StringType()),
+        T.StructField("_malformed", T.StringType()),
+    ]
+)
+
+
+def _rates_schema(currencies) -> T.StructType:
+    return T.StructType([T.StructField(code, T.StringType()) for code in currencies])
 
 
 def parse_payloads(landed_fx: DataFrame, currencies=TRACKED_CURRENCIES) -> DataFrame:
     """Each payload with its parse outcome.
 
-    Only the tracked codes are extracted, each as text, so that one quoted or
-    odd value never hides the others. Adds ``_status`` ('malformed',
-    'not_success' or 'ok') and ``_rates`` (the tracked values as text).
+    The envelope is parsed first; the ``rates`` object is then parsed on its
+    own, extracting only the tracked codes, each as text, so that one quoted
+    or odd value never hides the others and a ``rates`` that is not an object
+    simply has no usable rate. Adds ``_status`` ('malformed', 'not_success'
+    or 'ok') and ``_rates`` (the tracked values as text).
     """
-    parsed = landed_fx.withColumn(
-        "_json",
-        F.from_json(
-            F.col("payload"),
-            _payload_schema(currencies),
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"},
-        ),
-    )
+    permissive = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    parsed = landed_fx.withColumn("_json", F.from_json(F.col("payload"), _ENVELOPE, permissive))
     malformed = F.col("payload").isNull() | F.col("_json").isNull() | F.col("_json._malformed").isNotNull()
     status = (
         F.when(malformed, F.lit("malformed"))
         .when(F.col("_json.result").eqNullSafe(F.lit("success")), F.lit("ok"))
         .otherwise(F.lit("not_success"))
     )
-    return parsed.withColumn("_status", status).withColumn("_rates", F.col("_json.rates")).drop("_json")
+    rates = F.from_json(F.col("_json.rates"), _rates_schema(currencies), {"mode": "PERMISSIVE"})
+    return parsed.withColumn("_status", status).withColumn("_rates", rates).drop("_json")
 
 
 def _rate_entries(parsed: DataFrame, currencies) -> DataFrame:

@@ -218,3 +218,18 @@ def test_command_line_exit_status(spark, scratch, tables_odd):
     # The odd tables hold NULL names and repeated keys: the checks fail.
     assert status == 1
     assert spark.table("mart_daily_performance").count() > 0
+
+
+def test_rates_that_are_not_an_object(spark):
+    # Made-up payloads: "rates" holds a string, a list, or is missing.
+    rows = [
+        (ts("2024-09-01T02:00:00"), d("2024-09-01"), '{"result": "success", "rates": "17.5"}'),
+        (ts("2024-09-01T03:00:00"), d("2024-09-01"), '{"result": "success", "rates": [1, 2]}'),
+        (ts("2024-09-01T04:00:00"), d("2024-09-01"), '{"result": "success"}'),
+        (ts("2024-09-01T05:00:00"), d("2024-09-01"), '{"rates": {"ZAR": 17.5}, "result": "success", "base_code": "EUR"}'),
+    ]
+    assert [(r["quote_currency"], r["rate"], r["base_currency"]) for r in landed.parse_fx_payloads(fx(spark, rows)).collect()] == [
+        ("ZAR", 17.5, "USD")
+    ]
+    reasons = [r["reason"] for r in landed.fx_rejects(fx(spark, rows)).collect()]
+    assert reasons.count("missing_rate") == 8 * 3 + 7 and "malformed_payload" not in reasons
