@@ -67,3 +67,14 @@ def test_repeated_keys_keep_the_earliest_load(spark):
     daily = marts.mart_daily_performance(staging.stg_price_history(prices.unionByName(late_copy)))
     idx = {r["price_date"]: r["close_price"] for r in daily.where(F.col("ticker") == "IDX").collect()}
     assert idx[dt.date(2024, 1, 2)] == 400.0 and len(idx) == 6
+
+
+def test_asof_rates_never_come_from_the_future(spark, tables_odd):
+    from marketlake import jobs
+
+    impact = jobs.mart_currency_impact(spark, tables_odd)
+    assert impact.where(F.col("fx_rate_date") > F.col("price_date")).count() == 0
+    assert impact.count() == jobs.stg_price_history(spark, tables_odd).count()
+    usd = jobs.usd_close_all_currencies(spark, tables_odd)
+    assert usd.where(F.col("fx_rate_date") > F.col("price_date")).count() == 0
+    assert usd.count() == jobs._daily(jobs._tables(spark, tables_odd)).count()
