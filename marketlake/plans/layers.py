@@ -9,6 +9,7 @@ after late or backfilled rows arrive.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import DAILY_LOOKBACK_DAYS, TRACKED_CURRENCIES
 from ..operators import quality, staging
@@ -32,9 +33,9 @@ def materialize_layers(wh: Warehouse, instruments: DataFrame, now) -> LayerBuild
 
     The staging views and the written marts are also registered as session
     views under their model names, so SQL users can query them directly.
-    ``summary`` holds one row per model: name, layer, kind and row count.
+    ``summary`` holds one row per model: name, layer, kind and row count,
+    computed lazily in one job when it is read.
     """
-    spark = wh.spark
     stg_prices = staging.stg_price_history(wh.raw("price_history"))
     stg_rates = staging.stg_exchange_rates(wh.raw("exchange_rates"))
     stg_prices.createOrReplaceTempView("stg_price_history")
@@ -55,11 +56,18 @@ def materialize_layers(wh: Warehouse, instruments: DataFrame, now) -> LayerBuild
         "mart_currency_impact": impact,
         "mart_executive_summary": summary,
     }
-    rows = [
-        (name, "staging" if name in STAGING_VIEWS else "marts", "view" if name in STAGING_VIEWS else "table", df.count())
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("model"),
+            F.lit("staging" if name in STAGING_VIEWS else "marts").alias("layer"),
+            F.lit("view" if name in STAGING_VIEWS else "table").alias("kind"),
+            "row_count",
+        )
         for name, df in models.items()
     ]
-    built = spark.createDataFrame(rows, "model string, layer string, kind string, row_count bigint")
+    built = counts[0]
+    for more in counts[1:]:
+        built = built.unionByName(more)
     return LayerBuild(models, built)
 
 
