@@ -62,14 +62,17 @@ def stg_exchange_rates(spark, tables_dir):
 
 
 def filter_currency_pair(spark, tables_dir):
+    """Staged USD/ZAR rates, the pair the currency-impact mart converts with."""
     return staging.filter_currency_pair(_staged_rates(_tables(spark, tables_dir)))
 
 
 def distinct_price_dates(spark, tables_dir):
+    """Every date on which any staged price exists: the probes of the as-of rate lookup."""
     return staging.distinct_price_dates(_staged_prices(_tables(spark, tables_dir)))
 
 
 def tag_currency(spark, tables_dir):
+    """Each priced ticker's quote currency, USD when the instrument names none."""
     t = _tables(spark, tables_dir)
     tickers = _staged_prices(t).select("ticker").distinct()
     return fx.tag_currency(tickers, t.instruments)
@@ -84,12 +87,14 @@ def mart_daily_performance(spark, tables_dir):
 
 
 def previous_close(spark, tables_dir):
+    """Each de-duplicated daily row with the close of the ticker's previous surviving row."""
     t = _tables(spark, tables_dir)
     days = series.one_row_per_day(_staged_prices(t))
     return series.previous_close(days).select("ticker", "price_date", "close_price", "prev_close_price")
 
 
 def percent_change(spark, tables_dir):
+    """Each daily row's close against the previous close, as a 4-place percent change."""
     d = _daily(_tables(spark, tables_dir))
     return d.select(
         "ticker",
@@ -101,34 +106,42 @@ def percent_change(spark, tables_dir):
 
 
 def rolling_average(spark, tables_dir):
+    """Each daily row's mean close over the ticker's last 7 rows."""
     return _daily(_tables(spark, tables_dir)).select("ticker", "price_date", "rolling_7d_avg_price")
 
 
 def rolling_volatility(spark, tables_dir):
+    """Each daily row's sample standard deviation of the last 30 daily returns."""
     return _daily(_tables(spark, tables_dir)).select("ticker", "price_date", "rolling_30d_volatility")
 
 
 def latest_row_per_key(spark, tables_dir):
+    """Each ticker's most recent daily row, stale tickers included."""
     return series.latest_row_per_key(_daily(_tables(spark, tables_dir)))
 
 
 def lookback_close(spark, tables_dir):
+    """Each ticker's last close at least 7 and 30 calendar days before its latest date."""
     return marts.lookback_close(_daily(_tables(spark, tables_dir)))
 
 
 def join_lookbacks(spark, tables_dir):
+    """One row per ticker: latest close and its 7- and 30-day lookback closes."""
     return marts.join_lookbacks(_daily(_tables(spark, tables_dir)))
 
 
 def period_returns_history(spark, tables_dir):
+    """The 7- and 30-calendar-day returns of every ticker on every trading day."""
     return marts.period_returns_history(_daily(_tables(spark, tables_dir)))
 
 
 def filter_trailing_days(spark, tables_dir):
+    """The daily rows of the last 90 days before the latest price date."""
     return filters.filter_trailing_days(_daily(_tables(spark, tables_dir)), config.INDEX_WINDOW_DAYS)
 
 
 def filter_watchlist(spark, tables_dir):
+    """The daily rows of the tickers on the core watchlist."""
     t = _tables(spark, tables_dir)
     return filters.filter_watchlist(_daily(t), t.watchlist, config.DEFAULT_WATCHLIST)
 
@@ -144,52 +157,64 @@ def mart_executive_summary(spark, tables_dir):
 
 
 def executive_summary_as_of(spark, tables_dir):
+    """The executive summary as it stood on 2024-06-30, from the rows up to then."""
     return _summary(_tables(spark, tables_dir), as_of=config.DEFAULT_SUMMARY_AS_OF)
 
 
 def filter_defined_metric(spark, tables_dir):
+    """Summary rows that have a 30-row volatility."""
     return filters.filter_defined_metric(_summary(_tables(spark, tables_dir)), "volatility_30d")
 
 
 def display_labels(spark, tables_dir):
+    """The summary under the market overview's report headers."""
     return reports.display_labels(_summary(_tables(spark, tables_dir)))
 
 
 def market_overview(spark, tables_dir):
+    """Every asset's latest price, returns and volatility, best 1-day return first."""
     return reports.market_overview(_summary(_tables(spark, tables_dir)))
 
 
 def order_by_metric(spark, tables_dir):
+    """Summary rows with their place by 1-day return, computed without one-task sorting."""
     return reports.order_by_metric(_summary(_tables(spark, tables_dir)))
 
 
 def volatility_ranking(spark, tables_dir):
+    """Assets with a 30-row volatility, most volatile first."""
     return reports.volatility_ranking(_summary(_tables(spark, tables_dir)))
 
 
 def return_ranking(spark, tables_dir):
+    """Assets by 30-day return, best first."""
     return reports.return_ranking(_summary(_tables(spark, tables_dir)))
 
 
 def rebase_to_100(spark, tables_dir):
+    """Every ticker's closes of the last 90 days rebased to 100 at its first day in the window."""
     return reports.rebase_to_100(_daily(_tables(spark, tables_dir))).select("ticker", "price_date", "base", "index")
 
 
 def indexed_performance(spark, tables_dir):
+    """The core watchlist's last 90 days rebased to 100, for the indexed chart."""
     t = _tables(spark, tables_dir)
     return reports.indexed_performance(_daily(t), t.watchlist)
 
 
 def order_series(spark, tables_dir):
+    """The indexed chart's rows with their place by date, asset and value."""
     t = _tables(spark, tables_dir)
     return reports.order_series(reports.indexed_performance(_daily(t), t.watchlist))
 
 
 def fx_trend(spark, tables_dir):
+    """Every staged rate of the last 30 days, for the FX trend chart."""
     return reports.fx_trend(_staged_rates(_tables(spark, tables_dir)))
 
 
 def pair_with_benchmark(spark, tables_dir):
+    """Each asset's daily return in the last 90 days beside the benchmark's of the same day."""
     t = _tables(spark, tables_dir)
     return correlation.pair_with_benchmark(
         _daily(t), correlation.benchmark_tickers(t.watchlist), config.CORRELATION_WINDOW_DAYS
@@ -197,21 +222,25 @@ def pair_with_benchmark(spark, tables_dir):
 
 
 def grouped_correlation(spark, tables_dir):
+    """Pearson correlation with the benchmark per display name, with the pair count."""
     return correlation.grouped_correlation(pair_with_benchmark(spark, tables_dir))
 
 
 def benchmark_correlation(spark, tables_dir):
+    """Correlation of each asset's daily returns with the benchmark's, best first."""
     t = _tables(spark, tables_dir)
     return reports.benchmark_correlation(_daily(t), t.watchlist)
 
 
 # -- currency ---------------------------------------------------------------------
 def asof_fx_rate(spark, tables_dir):
+    """For each traded date, the newest USD/ZAR rate on or before it."""
     t = _tables(spark, tables_dir)
     return marts.asof_fx_rate(_staged_prices(t), _staged_rates(t))
 
 
 def attach_fx_rate(spark, tables_dir):
+    """Every staged price row with the as-of USD/ZAR rate of its date."""
     t = _tables(spark, tables_dir)
     return marts.attach_fx_rate(_staged_prices(t), _staged_rates(t))
 
@@ -228,20 +257,24 @@ def mart_currency_impact(spark, tables_dir):
 
 
 def convert_to_usd(spark, tables_dir):
+    """Staged closes in USD through the as-of USD/ZAR rate, as the currency mart has them."""
     return marts.convert_to_usd(_currency_impact(_tables(spark, tables_dir)))
 
 
 def usd_close_all_currencies(spark, tables_dir):
+    """Every daily close in USD through the as-of rate of its own currency."""
     t = _tables(spark, tables_dir)
     return marts.usd_close_all_currencies(_daily(t), t.instruments, _staged_rates(t))
 
 
 def usd_daily_performance(spark, tables_dir):
+    """Daily return, 7-row average and 30-row volatility of the USD closes."""
     t = _tables(spark, tables_dir)
     return marts.usd_daily_performance(_daily(t), t.instruments, _staged_rates(t))
 
 
 def currency_impact_summary(spark, tables_dir):
+    """Per ticker: 30-day return in native currency and in USD, and the currency's share."""
     t = _tables(spark, tables_dir)
     daily = _daily(t)
     summary = marts.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW)
@@ -255,19 +288,23 @@ def _normalized(t: TableFolder) -> DataFrame:
 
 
 def normalize_price_bars(spark, tables_dir):
+    """Landed bars of tracked tickers in the raw price layout."""
     return _normalized(_tables(spark, tables_dir))
 
 
 def select_ingest_window(spark, tables_dir):
+    """Normalised bars of the daily load's 7-day window before 2024-12-31."""
     t = _tables(spark, tables_dir)
     return landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, config.DAILY_LOOKBACK_DAYS)
 
 
 def parse_fx_payloads(spark, tables_dir):
+    """One USD rate row per tracked currency found in each successful payload."""
     return landed.parse_fx_payloads(_tables(spark, tables_dir).landed_fx)
 
 
 def quarantine_bad_input(spark, tables_dir):
+    """Landed input that cannot load, with the reason, while the rest loads."""
     t = _tables(spark, tables_dir)
     return landed.quarantine_bad_input(t.landed_bars, t.landed_fx, t.instruments)
 
@@ -280,16 +317,19 @@ def conform_raw_table(spark, tables_dir):
 
 
 def new_rows_only(spark, tables_dir):
+    """Normalised bars whose (ticker, date) is not yet stored."""
     t = _tables(spark, tables_dir)
     return merge.new_rows_only(_normalized(t), t.price_history)
 
 
 def load_counts(spark, tables_dir):
+    """Per ticker and in total: bars fetched, keys a full merge inserts, rows already stored."""
     t = _tables(spark, tables_dir)
     return merge.load_counts(_normalized(t), t.price_history)
 
 
 def ignored_revisions(spark, tables_dir):
+    """Landed bars that differ from the stored row of their key, which the merge ignores."""
     t = _tables(spark, tables_dir)
     return merge.ignored_revisions(_normalized(t), t.price_history)
 
@@ -353,6 +393,7 @@ def incremental_rate_ingest(spark, tables_dir):
 
 # -- layers, checks, runs ------------------------------------------------------------
 def materialize_layers(spark, tables_dir):
+    """Build staging views and replace the marts; returns one row per model with its count."""
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
     return layers.materialize_layers(wh, t.instruments, config.DEFAULT_NOW).summary
@@ -370,23 +411,28 @@ def _built_models(t: TableFolder) -> dict:
 
 
 def quality_report(spark, tables_dir):
+    """The 19 declared checks on the staged and mart models."""
     return quality.quality_report(_built_models(_tables(spark, tables_dir)))
 
 
 def raw_quality_report(spark, tables_dir):
+    """The declared key, NOT NULL and length checks on the stored raw tables."""
     t = _tables(spark, tables_dir)
     return quality.raw_quality_report({"price_history": t.price_history, "exchange_rates": t.exchange_rates})
 
 
 def check_not_null(spark, tables_dir):
+    """Staged price rows without a display name."""
     return quality.check_not_null(_staged_prices(_tables(spark, tables_dir)), "ticker_name")
 
 
 def check_unique(spark, tables_dir):
+    """Display names shared by more than one instrument, which merge assets in the correlation report."""
     return quality.check_unique(_tables(spark, tables_dir).instruments, "ticker_name")
 
 
 def check_unique_combination(spark, tables_dir):
+    """Staged (ticker, date) keys stored more than once."""
     return quality.check_unique_combination(_staged_prices(_tables(spark, tables_dir)), ("ticker", "price_date"))
 
 
@@ -401,6 +447,7 @@ def nightly_run(spark, tables_dir):
 
 
 def rebuild_daily_performance(spark, tables_dir):
+    """Merge every landed bar, then rebuild the daily mart so late rows enter every window."""
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
     return layers.rebuild_daily_performance(wh, t.landed_bars, t.instruments, config.DEFAULT_NOW)

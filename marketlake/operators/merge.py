@@ -26,7 +26,6 @@ PRICE_PREFERENCE = ("landed_at", "close", "open", "high", "low", "volume", "tick
 # Which batch row wins a rate key: the first fetched, then the smallest rate.
 RATE_PREFERENCE = ("fetched_at", "rate")
 
-CONFORM_RULES = ("ticker_not_null", "ticker_length", "ticker_name_length", "date_not_null")
 
 
 def first_per_key(batch: DataFrame, key, preference) -> DataFrame:
