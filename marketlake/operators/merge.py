@@ -154,7 +154,7 @@ def ignored_revisions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     A key holds at most a couple of stored rows, so the pairs stay linear in
     the landed rows.
     """
-    s = stored.select(
+    s = _stored_on_batch_dates(stored, batch, "date").select(
         *PRICE_KEY,
         *[F.col(c).alias(f"_s_{c}") for c in ("open", "high", "low", "close", "volume")],
     )
