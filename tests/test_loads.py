@@ -233,3 +233,22 @@ def test_rates_that_are_not_an_object(spark):
     ]
     reasons = [r["reason"] for r in landed.fx_rejects(fx(spark, rows)).collect()]
     assert reasons.count("missing_rate") == 8 * 3 + 7 and "malformed_payload" not in reasons
+
+
+def test_one_writer_at_a_time(spark, scratch):
+    import pytest
+
+    from marketlake.sources.warehouse import ConcurrentWriteError
+
+    wh = Warehouse(spark, scratch)
+    wh.ensure_raw_tables()
+    with wh.single_writer("price_history"):
+        with pytest.raises(ConcurrentWriteError):
+            with wh.single_writer("price_history", wait_seconds=0.5):
+                pass
+        # Another table has its own lock.
+        with wh.single_writer("exchange_rates", wait_seconds=0.5):
+            pass
+    # Released: the next writer gets it at once.
+    with wh.single_writer("price_history", wait_seconds=0.5):
+        pass
