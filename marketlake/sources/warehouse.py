@@ -8,10 +8,13 @@ batch touches (Spark prunes the other partitions at run time). A warehouse
 may start from a folder of stored snapshots (``seed``); those files are only
 read.
 
-Mart tables are replaced in full on each build.
+Mart tables are replaced in full on each build: every build goes to a
+folder of its own and the mart then points at it, so nothing is deleted.
 """
 
+import datetime as _dt
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -32,6 +35,15 @@ MONTH_COLUMN = "month"
 MONTH_OF = {"price_history": "date", "exchange_rates": "rate_date"}
 
 
+BUILD_COLUMN = "build"
+
+
+def _build_id() -> str:
+    """A build id that sorts by creation time and is unique across writers."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def month_of(column: str):
     """The first day of the month of a date column: the partition value."""
     return F.trunc(F.col(column), "month")
@@ -54,6 +66,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
         self.database = database
+        self._builds = {}
 
     # -- locations -------------------------------------------------------
     def raw_path(self, name: str) -> str:
@@ -207,33 +220,42 @@ class Warehouse:
 
     # -- marts, views and quarantine ------------------------------------------
     def write_mart(self, name: str, rows: DataFrame, bucket_by=None, sort_by=None, buckets: int | None = None) -> DataFrame:
-        """Replace mart ``name`` in full and return the written table.
-
-        ``bucket_by`` hash-buckets the files on those columns (``buckets``
-        defaults to the session's shuffle partitions) and keeps each bucket
-        sorted by ``sort_by``; it needs ``database``.
+        """Publish a new build of mart ``name``, replacing it in full; returns it.
+
+        Each build is written to a folder of its own (``build=<id>`` below the
+        mart's folder) and the mart then points at it: readers never see a
+        half-written table, and no earlier file is deleted. ``bucket_by``
+        hash-buckets the files on those columns (``buckets`` defaults to the
+        session's shuffle partitions) and keeps each bucket sorted by
+        ``sort_by``; the bucketed build is registered in ``database``.
         """
+        path = f"{self.mart_path(name)}/{BUILD_COLUMN}={_build_id()}"
         if bucket_by and self.database:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            table = f"`{self.database}`.`{name}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-            writer = (
-                rows.write.mode("overwrite")
-                .format("parquet")
-                .option("path", self.mart_path(name))
-                .bucketBy(n, *bucket_by)
-            )
+            # The table is external (it has a path), so dropping it removes
+            # only the catalog entry; the previous build's files stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            writer = rows.write.format("parquet").option("path", path).bucketBy(n, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-            writer.saveAsTable(f"`{self.database}`.`{name}`")
-            return self.spark.table(f"`{self.database}`.`{name}`")
-        rows.write.mode("overwrite").parquet(self.mart_path(name))
-        return self.mart(name, rows.schema)
+            writer.saveAsTable(table)
+            built = self.spark.table(table)
+        else:
+            rows.write.parquet(path)
+            built = self.spark.read.schema(rows.schema).parquet(path)
+        self._builds[name] = path
+        return built
 
     def mart(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.mart_path(name))
+        """The latest build of mart ``name``."""
+        if name in self._builds:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self._builds[name])
+        every = self.spark.read.parquet(self.mart_path(name))
+        latest = every.select(F.max(BUILD_COLUMN)).scalar()
+        return every.where(F.col(BUILD_COLUMN) == latest).drop(BUILD_COLUMN)
 
     def write_quarantine(self, rejects: DataFrame, load_id: str) -> None:
         """Set rejected input aside with its reason, one partition per load."""

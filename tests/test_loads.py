@@ -252,3 +252,21 @@ def test_one_writer_at_a_time(spark, scratch):
     # Released: the next writer gets it at once.
     with wh.single_writer("price_history", wait_seconds=0.5):
         pass
+
+
+def test_rebuilding_replaces_marts_without_deleting(spark, scratch, tables_small):
+    import glob
+
+    from marketlake.sources.tables import TableFolder
+
+    t = TableFolder(spark, tables_small)
+    wh = Warehouse(spark, scratch, seed=tables_small, database="marketlake_rebuild_test")
+    first = {r["model"]: r["row_count"] for r in layers.materialize_layers(wh, t.instruments, NOW).summary.collect()}
+    second = {r["model"]: r["row_count"] for r in layers.materialize_layers(wh, t.instruments, NOW).summary.collect()}
+    assert first == second
+    builds = glob.glob(os.path.join(scratch, "marts", "mart_executive_summary", "build=*"))
+    assert len(builds) == 2
+    # A reader that did not build the marts finds the latest build.
+    fresh = Warehouse(spark, scratch)
+    assert fresh.mart("mart_executive_summary").count() == second["mart_executive_summary"]
+    assert spark.table("marketlake_rebuild_test.mart_daily_performance").count() == second["mart_daily_performance"]
