@@ -233,7 +233,9 @@ class Warehouse:
         if bucket_by and self.database:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             table = f"`{self.database}`.`{name}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            # The database lives in the warehouse folder, on shared storage,
+            # not in the session's default (machine-local) warehouse directory.
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
             # The table is external (it has a path), so dropping it removes
             # only the catalog entry; the previous build's files stay.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
