@@ -78,3 +78,47 @@ def test_asof_rates_never_come_from_the_future(spark, tables_odd):
     usd = jobs.usd_close_all_currencies(spark, tables_odd)
     assert usd.where(F.col("fx_rate_date") > F.col("price_date")).count() == 0
     assert usd.count() == jobs._daily(jobs._tables(spark, tables_odd)).count()
+
+
+def test_cross_query_identities(spark, tables_small):
+    from marketlake import config, jobs
+    from marketlake.plans import marts as m
+    from marketlake.sources import landed
+
+    t = jobs._tables(spark, tables_small)
+    daily = jobs._daily(t)
+    summary = m.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW)
+    rows = {r["ticker"]: tuple(r) for r in summary.collect()}
+
+    # The summary as of the latest date is the summary itself.
+    as_of_latest = m.mart_executive_summary(daily, t.instruments, config.DEFAULT_NOW, as_of=dt.date(2099, 1, 1))
+    assert {r["ticker"]: tuple(r) for r in as_of_latest.collect()} == rows
+
+    # Period returns on each ticker's latest row are the summary's returns.
+    history = m.period_returns_history(daily)
+    latest = history.join(
+        summary.select("ticker", F.col("latest_price_date").alias("price_date")), ["ticker", "price_date"]
+    )
+    for r in latest.collect():
+        s = rows[r["ticker"]]
+        assert (r["return_7d_pct"], r["return_30d_pct"]) == (s[6], s[7])
+
+    # USD instruments keep their native daily metrics in USD.
+    usd = m.usd_daily_performance(daily, t.instruments, jobs._staged_rates(t)).where(F.col("currency") == "USD")
+    native = daily.select(
+        "ticker", "price_date", "close_price", "prev_close_price", "daily_return_pct", "rolling_7d_avg_price",
+        "rolling_30d_volatility",
+    )
+    joined = usd.join(native, ["ticker", "price_date"])
+    assert joined.count() == usd.count() > 0
+    assert joined.where(
+        ~F.col("close_usd").eqNullSafe(F.col("close_price"))
+        | ~F.col("daily_return_usd_pct").eqNullSafe(F.col("daily_return_pct"))
+        | ~F.col("rolling_7d_avg_usd").eqNullSafe(F.col("rolling_7d_avg_price"))
+        | ~F.col("rolling_30d_volatility_usd").eqNullSafe(F.col("rolling_30d_volatility"))
+    ).count() == 0
+
+    # The backfill window holds every row of the daily window.
+    week = landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, 7)
+    year = landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, 365)
+    assert week.exceptAll(year).count() == 0 and year.count() > week.count()
