@@ -20,3 +20,16 @@ def test_positions_match_a_sort(spark):
 def test_positions_of_an_empty_frame(spark):
     df = spark.createDataFrame([], "ticker string, ret double")
     assert with_positions(df, [F.col("ret").desc()]).count() == 0
+
+
+def test_positions_with_heavy_ties_and_empty_partitions(spark):
+    rng = random.Random(3)
+    # Made-up rows: few distinct values, so most sort keys tie.
+    rows = [(rng.choice(["a", "b", None]), rng.choice([1.0, 2.0, None]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, value double, id long").repartition(40)
+    order = [F.col("name").asc_nulls_last(), F.col("value").asc_nulls_last()]
+    got = with_positions(df, order).collect()
+    assert sorted(r["position"] for r in got) == list(range(1, 301))
+    keyed = [((r["name"] is None, r["name"] or ""), (r["value"] is None, r["value"] or 0.0)) for r in sorted(got, key=lambda r: r["position"])]
+    assert keyed == sorted(keyed)
+    assert sorted(r["id"] for r in got) == list(range(300))
