@@ -42,6 +42,16 @@ def _daily(t: TableFolder) -> DataFrame:
     return marts.mart_daily_performance(_staged_prices(t))
 
 
+def _latest_day(t: TableFolder):
+    """The latest price date, as a scalar subquery over the staged rows.
+
+    De-duplication keeps every (ticker, date) key, so this equals the daily
+    mart's latest date, at the cost of one scan and a partial max instead of
+    the mart's shuffles.
+    """
+    return filters.latest_date(_staged_prices(t))
+
+
 def _summary(t: TableFolder, as_of=None) -> DataFrame:
     return marts.mart_executive_summary(_daily(t), t.instruments, config.DEFAULT_NOW, as_of=as_of)
 
@@ -137,7 +147,8 @@ def period_returns_history(spark, tables_dir):
 
 def filter_trailing_days(spark, tables_dir):
     """The daily rows of the last 90 days before the latest price date."""
-    return filters.filter_trailing_days(_daily(_tables(spark, tables_dir)), config.INDEX_WINDOW_DAYS)
+    t = _tables(spark, tables_dir)
+    return filters.filter_trailing_days(_daily(t), config.INDEX_WINDOW_DAYS, _latest_day(t))
 
 
 def filter_watchlist(spark, tables_dir):
@@ -193,19 +204,27 @@ def return_ranking(spark, tables_dir):
 
 def rebase_to_100(spark, tables_dir):
     """Every ticker's closes of the last 90 days rebased to 100 at its first day in the window."""
-    return reports.rebase_to_100(_daily(_tables(spark, tables_dir))).select("ticker", "price_date", "base", "index")
+    t = _tables(spark, tables_dir)
+    return reports.rebase_to_100(_daily(t), config.INDEX_WINDOW_DAYS, _latest_day(t)).select(
+        "ticker", "price_date", "base", "index"
+    )
 
 
 def indexed_performance(spark, tables_dir):
     """The core watchlist's last 90 days rebased to 100, for the indexed chart."""
     t = _tables(spark, tables_dir)
-    return reports.indexed_performance(_daily(t), t.watchlist)
+    return reports.indexed_performance(
+        _daily(t), t.watchlist, config.DEFAULT_WATCHLIST, config.INDEX_WINDOW_DAYS, _latest_day(t)
+    )
 
 
 def order_series(spark, tables_dir):
     """The indexed chart's rows with their place by date, asset and value."""
     t = _tables(spark, tables_dir)
-    return reports.order_series(reports.indexed_performance(_daily(t), t.watchlist))
+    indexed = reports.indexed_performance(
+        _daily(t), t.watchlist, config.DEFAULT_WATCHLIST, config.INDEX_WINDOW_DAYS, _latest_day(t)
+    )
+    return reports.order_series(indexed)
 
 
 def fx_trend(spark, tables_dir):
@@ -217,7 +236,7 @@ def pair_with_benchmark(spark, tables_dir):
     """Each asset's daily return in the last 90 days beside the benchmark's of the same day."""
     t = _tables(spark, tables_dir)
     return correlation.pair_with_benchmark(
-        _daily(t), correlation.benchmark_tickers(t.watchlist), config.CORRELATION_WINDOW_DAYS
+        _daily(t), correlation.benchmark_tickers(t.watchlist), config.CORRELATION_WINDOW_DAYS, _latest_day(t)
     )
 
 
@@ -229,7 +248,7 @@ def grouped_correlation(spark, tables_dir):
 def benchmark_correlation(spark, tables_dir):
     """Correlation of each asset's daily returns with the benchmark's, best first."""
     t = _tables(spark, tables_dir)
-    return reports.benchmark_correlation(_daily(t), t.watchlist)
+    return reports.benchmark_correlation(_daily(t), t.watchlist, config.CORRELATION_WINDOW_DAYS, _latest_day(t))
 
 
 # -- currency ---------------------------------------------------------------------
