@@ -67,6 +67,9 @@ class Warehouse:
         self.seed = seed.rstrip("/") if seed else None
         self.database = database
         self._builds = {}
+        # The database lives in the warehouse folder, on shared storage, not
+        # in the session's default (machine-local) warehouse directory.
+        self._catalog_ok = None
 
     # -- locations -------------------------------------------------------
     def raw_path(self, name: str) -> str:
@@ -230,12 +233,9 @@ class Warehouse:
         ``sort_by``; the bucketed build is registered in ``database``.
         """
         path = f"{self.mart_path(name)}/{BUILD_COLUMN}={_build_id()}"
-        if bucket_by and self.database:
+        if bucket_by and self.database and self._catalog_usable():
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             table = f"`{self.database}`.`{name}`"
-            # The database lives in the warehouse folder, on shared storage,
-            # not in the session's default (machine-local) warehouse directory.
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
             # The table is external (it has a path), so dropping it removes
             # only the catalog entry; the previous build's files stay.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -250,6 +250,21 @@ class Warehouse:
         self._builds[name] = path
         return built
 
+    def _catalog_usable(self) -> bool:
+        """Whether the session catalog can hold this warehouse's database.
+
+        Creating it also makes Spark set up its default database; when that
+        fails (an unwritable default warehouse directory, say), marts are
+        written as plain Parquet builds instead, unbucketed but the same.
+        """
+        if self._catalog_ok is None:
+            try:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
+                self._catalog_ok = True
+            except Exception:  # any catalog failure falls back to plain files
+                self._catalog_ok = False
+        return self._catalog_ok
+
     def mart(self, name: str, schema=None) -> DataFrame:
         """The latest build of mart ``name``."""
         if name in self._builds:
