@@ -122,3 +122,19 @@ def test_cross_query_identities(spark, tables_small):
     week = landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, 7)
     year = landed.select_ingest_window(t.landed_bars, t.instruments, config.DEFAULT_LOAD_AS_OF, 365)
     assert week.exceptAll(year).count() == 0 and year.count() > week.count()
+
+
+def test_accepted_and_rejected_input_partition_the_landing(spark, tables_odd):
+    from marketlake import jobs
+    from marketlake.sources import landed
+
+    t = jobs._tables(spark, tables_odd)
+    rejects = landed.quarantine_bad_input(t.landed_bars, t.landed_fx, t.instruments)
+    by_reason = {r["reason"]: r["n"] for r in rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    normalized = landed.normalize_price_bars(t.landed_bars, t.instruments).count()
+    assert normalized + by_reason.get("untracked_ticker", 0) == t.landed_bars.count()
+    payloads = landed.parse_payloads(t.landed_fx)
+    ok = payloads.where(F.col("_status") == "ok").count()
+    parsed = landed.parse_fx_payloads(t.landed_fx).count()
+    assert parsed + by_reason.get("missing_rate", 0) == 8 * ok
+    assert ok + by_reason.get("malformed_payload", 0) + by_reason.get("not_success", 0) == t.landed_fx.count()
