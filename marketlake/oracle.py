@@ -8,13 +8,14 @@ the stored tables as views under their own names.
 import importlib
 import pkgutil
 
-import marketlake
+from marketlake import operators, plans, sources
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> SQL text, for every query that has reference SQL."""
     out = {}
-    for mod in pkgutil.walk_packages(marketlake.__path__, "marketlake."):
-        if mod.name.endswith("_sql"):
-            out.update(importlib.import_module(mod.name).REFERENCE_SQL)
+    for package in (operators, plans, sources):
+        for mod in pkgutil.iter_modules(package.__path__, package.__name__ + "."):
+            if mod.name.endswith("_sql"):
+                out.update(importlib.import_module(mod.name).REFERENCE_SQL)
     return out
