@@ -13,8 +13,8 @@ the few shingles at its front: two similar sets must share some of them.
 The boundary is the largest size at which the pairs cost less than the lists
 they spare (``subset_boundary``); small sets close to it enter both.
 
-Sets that share a list are compared with the list's first and last member, and
-whatever this has not brought together is compared in full. So a group of
+Sets that share a list are compared with two of its members, a few times over,
+and whatever this has not brought together is compared in full. So a group of
 thousands of near copies costs about as many comparisons as it has members,
 and still no link between two groups is missed.
 """
@@ -34,11 +34,15 @@ from marketlake.llm.words import mix, shared_rows, slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Counters of the shingle frequency sketch: 4 MB in all, at any input size.
-SKETCH_BITS = 20
+#: Counters of the shingle frequency sketch: 16 MB in all, at any input size.
+SKETCH_BITS = 22
 SKETCH_PARTS = 16
+#: Times that each list is compared with two of its sets before all else is.
+STAR_ROUNDS = 3
 #: A list expected to be longer than this is dealt to several tasks.
 LIST_ROWS = 200_000
+#: Sets in a list, as far as the choice between pairs and lists goes.
+USUAL_LIST = 8
 #: Counters of a set's profile, by which most unlike sets are told apart.
 PROFILE = 1024
 
@@ -66,7 +70,7 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's id and size; then the task's counts."""
-    counts = np.zeros(1 << SKETCH_BITS, np.int64)
+    counts = np.zeros(1 << SKETCH_BITS, np.int32)
     for batch in batches:
         ids, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
         for row, shingles in _sets(batch):
@@ -89,7 +93,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-            own = np.frombuffer(zlib.decompress(counts), np.int64)
+            own = np.frombuffer(zlib.decompress(counts), np.int32)
             sums[part] = sums[part] + own if part in sums else own
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "counts"]
@@ -99,9 +103,9 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequency_sketch(described: DataFrame) -> np.ndarray:
     """How many sets hold the shingles of each slot, over all documents."""
     parts = described.where("part is not null").select("part", "counts").repartition(SKETCH_PARTS, "part")
-    sketch = np.zeros(1 << SKETCH_BITS, np.int64)
+    sketch = np.zeros(1 << SKETCH_BITS, np.int32)
     for row in parts.mapInArrow(_add_counts, "part int, counts binary").collect():
-        np.split(sketch, SKETCH_PARTS)[row["part"]][:] = np.frombuffer(row["counts"], np.int64)
+        np.split(sketch, SKETCH_PARTS)[row["part"]][:] = np.frombuffer(row["counts"], np.int32)
     return sketch
 
 
@@ -114,15 +118,16 @@ def subset_boundary(sketch: np.ndarray) -> int:
     """The largest size of the sets that enumerate pairs.
 
     For a set with a front of p shingles the lists cost p rows and the
-    comparisons they cause, which grow with the mean list length; the pairs
-    of its front cost p (p + 1) / 2 rows.
+    comparisons they cause, which grow with the lists' length; the pairs of its
+    front cost p (p + 1) / 2 rows. Fronts hold a set's rarest shingles, so a
+    list that the sketch shows to be long counts as ``USUAL_LIST`` only.
     """
     counts = sketch.astype(float)
     if not counts.any():
         return 0
-    length = max(0.0, (counts**2).sum() / counts.sum() - counts.mean())
+    length = (counts * np.clip(counts - 2 * counts.mean(), 0, USUAL_LIST)).sum() / counts.sum()
     size = 1
-    while size < 200 and (size + 1 - _least_overlap(size + 1) + 2) / 2 <= 1 + length / 4:
+    while (size + 1 - _least_overlap(size + 1) + 2) / 2 <= 1 + length:
         size += 1
     return size
 
@@ -139,7 +144,7 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            keys, owners, sizes = [], [], []
+            keys, owners, sizes, kinds = [], [], [], []
             for _, shingles in _sets(batch):
                 size, set_id = len(shingles), _set_id(shingles)
                 if size < SHINGLE_WORDS or set_id in seen:
@@ -150,20 +155,21 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
                     i, j = np.triu_indices(len(front), 1)
                     front = np.sort(front)
                     keys.append(mix(front[i] + mix(front[j], 2), 3))
+                    kinds.append(False)
                 if 100 * size > PERCENT * boundary:
-                    front = _front(shingles, sketch, 1)
-                    keys.append(front)
+                    keys.append(_front(shingles, sketch, 1))
+                    kinds.append(True)
                 owners += [set_id] * (len(keys) - len(owners))
                 sizes += [size] * (len(keys) - len(sizes))
             if not keys:
                 continue
             lengths = [len(x) for x in keys]
-            keys, owners, sizes = np.concatenate(keys), np.repeat(owners, lengths), np.repeat(sizes, lengths)
+            keys, owners, sizes, kinds = np.concatenate(keys), *(np.repeat(x, lengths) for x in (owners, sizes, kinds))
             shares = np.maximum(1, -(-(sketch[_slots(keys)] - usual) // list_rows))
             share = np.where(shares > 1, 1 + owners % shares, 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(owners), pa.array(sizes.astype(np.int32))],
-                ["key", "share", "set_id", "size"],
+                [pa.array(keys.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(owners), pa.array(sizes.astype(np.int32)), pa.array(kinds)],
+                ["key", "share", "set_id", "size", "single"],
             )
 
     return emit
@@ -252,10 +258,11 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     sketch = frequency_sketch(described)
     rows = described.where("part is null").select("doc_id", "version", "set_id", "n_shingles")
 
-    emit = _postings(sketch, subset_boundary(sketch), list_rows)
-    schema = "key long, share int, set_id long, size int"
+    boundary = subset_boundary(sketch)
+    emit = _postings(sketch, boundary, list_rows)
+    schema = "key long, share int, set_id long, size int, single boolean"
     lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "set_id")
-    lists = stored(lists.mapInArrow(_shared, schema).select("key", "set_id", "size"))
+    lists = stored(lists.mapInArrow(_shared, schema).drop("share"))
 
     own = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
     owners = stored(own)
@@ -264,19 +271,27 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     sets = stored(texts.mapInArrow(_profiled, "set_id long, size int, profile binary, shingles binary"))
 
     fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-    ends = lists.groupBy("key").agg(*(f(F.struct("set_id", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
-    ends = ends.where("low.set_id != high.set_id").select("key", F.explode(F.array("low", "high")).alias("end"))
-    stars = lists.join(ends, "key").where((F.col("set_id") != F.col("end.set_id")) & fits(F.col("size"), F.col("end.size")))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    links = _links(stored(stars.select(*pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
-
-    placed = lists.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(apart.select("key"), "key")
+    placed, links = lists.withColumn("component", F.col("set_id")), None
+    for turn in range(STAR_ROUNDS):
+        member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "size", "component")
+        ends = placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+        ends = ends.select("key", F.explode(F.array("low", "high")).alias("end"))
+        stars = placed.join(ends, "key").where((F.col("component") != F.col("end.component")) & fits(F.col("size"), F.col("end.size")))
+        found = _links(stored(stars.select(*pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
+        links = found if links is None else links.unionByName(found)
+        placed = placed.drop("component").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+        placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")))
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = placed.join(apart.select("key"), "key")
     other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("set_id", "size", "component")))
     rest = placed.join(other, "key").where((F.col("component") < F.col("component_2")) & fits(F.col("size"), F.col("size_2")))
-    more = _links(stored(rest.select(*pair(F.col("set_id"), F.col("set_id_2"))).distinct()), sets)
+    rest = rest.select(*pair(F.col("set_id"), F.col("set_id_2")), "single", "size", "size_2")
+    # What two sets share lies in both fronts or behind one of them, so similar
+    # sets have at least this many front shingles in common.
+    rest = rest.groupBy("a", "b").agg(F.count_if("single").alias("shared"), F.min(F.least("size", "size_2")).alias("low"), F.max(F.greatest("size", "size_2")).alias("high"))
+    least = F.ceil((F.col("low") + F.col("high")) * PERCENT / (100 + PERCENT) - 1e-9) - F.ceil(F.col("high") * PERCENT / 100 - 1e-9) + 1
+    more = _links(stored(rest.where((F.col("low") <= boundary) | (F.col("shared") >= least)).select("a", "b")), sets)
 
     found = components(links.unionByName(more)).withColumnRenamed("id", "set_id")
     groups = owners.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
