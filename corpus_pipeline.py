@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import line_quality, personal_data, pieces
-from marketlake.llm.graph import stored
+from marketlake.llm.graph import prepare, stored
 from marketlake.llm.jobs import held_out, vocabulary
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.set_join import near_duplicates
@@ -16,12 +16,14 @@ from marketlake.llm.set_join import near_duplicates
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Without the documents that the quality model rejects."""
+    prepare(spark)
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out())
     return docs.where(line_quality.quality(F.col("text"), line_quality.fit_on(docs, labels)) >= 0.5)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    prepare(spark)
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id", "version").distinct()
     named = docs.withColumn("version", F.xxhash64("text"))
     one = named.where("doc_id is not null").join(kept, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
@@ -30,12 +32,14 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """With personal data masked."""
+    prepare(spark)
     masked = docs.withColumn("text", personal_data.mask(F.col("text"), personal_data.fit_on(docs)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, maybe never."""
+    prepare(spark)
     copies = stored(mix_sources(docs).groupBy("doc_id", "version").agg(F.max("copies").alias("copies")).where("copies > 0"))
     named, copies = docs.withColumn("version", F.xxhash64("text")), copies.withColumnRenamed("doc_id", "id").withColumnRenamed("version", "v")
     taken = named.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v")))
@@ -44,6 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """(doc_id, source, ids, begins, ends): token ids and their source bytes."""
+    prepare(spark)
     return docs.select("doc_id", "source", pieces.encode(F.col("text"), vocabulary("piece_bpe_32k.model")).alias("x")).select("doc_id", "source", "x.*")
 
 

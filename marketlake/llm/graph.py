@@ -1,11 +1,23 @@
-"""Connected components, and tables kept in the cluster's shared folder."""
+"""Connected components, tables kept in the shared folder, batches fit for texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import new_run_folder
 
 
+#: Texts that go to Python at once; Spark's default suits rows of a few numbers.
+TEXT_ROWS = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Sets the session's Arrow batches to a size fit for texts, unless the user
+    has chosen one."""
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, str(TEXT_ROWS))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

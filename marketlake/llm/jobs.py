@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import line_quality, personal_data, pieces, token_files
+from marketlake.llm.graph import prepare
 from marketlake.llm.lattice import near_vectors
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.repeats import remove_repeats
@@ -20,6 +21,7 @@ from marketlake.session import new_run_folder
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -7,7 +7,6 @@ pieces by the model's merges, and each piece is projected back to the byte span
 of the original text that it stands for.
 """
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +18,6 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-#: Words whose pieces a task remembers; the rest are cut anew.
-REMEMBERED = 300_000
 
 
 class CharacterMap:
@@ -71,14 +68,8 @@ class PieceModel:
         plain.normalizer_spec.precompiled_charsmap = b""
         plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
         self.cutter = sentencepiece.SentencePieceProcessor(model_proto=plain.SerializeToString())
-        # Merges can't cross a place that no piece of the vocabulary spans.
-        spans = [p.piece for p in model.pieces if p.type == 1 and len(p.piece) > 1]
-        crossed = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in spans)
-        lines = "" if any("\n" in p for p in spans) else "\n"
-        self.parts = re.compile(r"[\s\S]+" if crossed else rf"{SPACE}*[^{SPACE}{lines}]+|{SPACE}+" + ("|\n" if lines else ""))
         self.widths = np.array([len(p.piece) if p.type == 1 else 1 for p in model.pieces], np.int64)
         self.bytes = np.array([int(p.piece[1:-1], 16) if p.type == 6 else -1 for p in model.pieces])
-        self.known: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its characters, and its end,
@@ -119,15 +110,7 @@ class PieceModel:
         last of them has the character's span and the others are empty.
         """
         normal, align = self.normalise(text)
-        parts = self.parts.findall(normal)
-        known = self.known
-        if missing := list({x for x in parts if x not in known}):
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = list(set(parts))
-            for part, ids in zip(missing, self.cutter.encode(missing, num_threads=1)):
-                known[part] = np.array(ids, np.int32).tobytes()
-        ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+        ids = np.array(self.cutter.encode(normal), np.int32)
         widths, value = self.widths[ids], self.bytes[ids]
         if (value >= 0x80).any():
             goes_on = np.append((value[1:] >= 0x80) & (value[1:] < 0xC0), False)

@@ -41,6 +41,8 @@ SKETCH_PARTS = 16
 STAR_ROUNDS = 3
 #: A list expected to be longer than this is dealt to several tasks.
 LIST_ROWS = 200_000
+#: Keys that are broadcast at most, some 20 MB; more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Sets in a list, as far as the choice between pairs and lists goes.
 USUAL_LIST = 8
 #: Counters of a set's profile, by which most unlike sets are told apart.
@@ -232,15 +234,23 @@ def _match(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """``keys``, to be broadcast if there are few of them."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar."""
-    side = lambda name, *cols: sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in cols))
-    near = (
-        pairs.join(side("a", "profile", "size"), "a").join(side("b", "profile", "size"), "b")
-        .where(_may_match("profile_a", "size_a", "profile_b", "size_b")).select("a", "b")
-    )
-    full = stored(near).join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    return stored(full.where(_match("shingles_a", "shingles_b")).select("a", "b"))
+    """The pairs (a, b) of set ids whose sets are similar; ``pairs`` is stored."""
+
+    def compared(pairs: DataFrame, *columns: str) -> DataFrame:
+        """``pairs`` with the sets' columns; only sets that occur are moved."""
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+        some = sets.select("set_id", *columns).join(_small(ids), "set_id", "left_semi")
+        side = lambda name: some.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
+
+    near = compared(pairs, "profile", "size").where(_may_match("profile_a", "size_a", "profile_b", "size_b")).select("a", "b")
+    return stored(compared(stored(near), "shingles").where(_match("shingles_a", "shingles_b")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
@@ -267,7 +277,7 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     own = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
     owners = stored(own)
     wanted = stored(lists.select("set_id").distinct().join(owners, "set_id").select("set_id", "first.*"))
-    texts = docs.join(wanted, ["doc_id", "version"]).dropDuplicates(["set_id"]).select("set_id", "text")
+    texts = docs.join(_small(wanted), ["doc_id", "version"]).dropDuplicates(["set_id"]).select("set_id", "text")
     sets = stored(texts.mapInArrow(_profiled, "set_id long, size int, profile binary, shingles binary"))
 
     fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
