@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("command", choices=["nightly", "load", "build", "check"])
     p.add_argument("--tables", required=True, help="folder of stored and landed tables")
     p.add_argument("--warehouse", required=True, help="shared folder for raw loads, marts and logs")
-    p.add_argument("--as-of", default=config.DEFAULT_LOAD_AS_OF.isoformat(), help="run date (YYYY-MM-DD)")
+    p.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).date().isoformat(), help="run date (YYYY-MM-DD), by default today in UTC")
     p.add_argument("--backfill", action="store_true", help="load 365 days of bars instead of 7")
     p.add_argument("--database", default=None, help="catalog database for bucketed mart tables")
     return p

@@ -15,7 +15,7 @@ folder of its own and the mart then points at it, so nothing is deleted.
 import datetime as _dt
 import time
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -159,17 +159,18 @@ class Warehouse:
         """The rows of every load of raw table ``name`` whose id starts with ``prefix``."""
         return self._scan(name).where(F.col(LOAD_COLUMN).startswith(prefix)).select(*RAW_TABLES[name].names)
 
-    def append_raw(self, name: str, rows: DataFrame, load_id: str) -> int:
+    def append_raw(self, name: str, rows: DataFrame, load_id: str, locked: bool = False) -> int:
         """Append ``rows`` to raw table ``name`` as load ``load_id``; returns the count.
 
         The input is evaluated once, by the write. The count is read back from
         the load's own partition (Parquet footers only), so it is exactly what
         was written and never re-evaluates an anti join against the grown table.
+        ``locked`` says that the caller holds the table's lock already.
         """
         schema = RAW_TABLES[name]
         self.ensure_raw_table(name)
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        with self.single_writer(name):
+        with nullcontext() if locked else self.single_writer(name):
             if name in MONTH_OF:
                 # Appends to one table are serialised by the lock, so the
                 # partitioned write never shares its output folder. The
@@ -200,15 +201,11 @@ class Warehouse:
         The lock is a marker file created atomically next to the data through
         the Hadoop file system of the table's path. A second writer waits for
         it up to ``wait_seconds``, then fails instead of racing the
-        insert-only merge. Sessions without a local JVM (Spark Connect)
-        cannot create it; there the caller must serialise loads itself.
+        insert-only merge. Sessions without a local JVM (Spark Connect) cannot create it and
+        are refused.
         """
-        try:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        except Exception:  # no local JVM: run unlocked
-            yield
-            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(f"{self.raw_path(name)}/_writer.lock")
         fs = path.getFileSystem(conf)
         deadline = time.monotonic() + wait_seconds

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import d
@@ -270,3 +271,27 @@ def test_rebuilding_replaces_marts_without_deleting(spark, scratch, tables_small
     fresh = Warehouse(spark, scratch)
     assert fresh.mart("mart_executive_summary").count() == second["mart_executive_summary"]
     assert spark.table("marketlake_rebuild_test.mart_daily_performance").count() == second["mart_daily_performance"]
+
+
+def test_a_failed_micro_batch_is_raised_and_read_again(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    bars(spark, [bar("BBB", "2024-01-10T00:00:00", 5.0, "2024-01-11T00:00:00")]).coalesce(1).write.parquet(landing + "/bars-1")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    run = lambda: ingest.incremental_ingest(
+        wh, ingest.LandingFiles(landing + "/bars-*", "*.parquet"), None, instruments(spark), os.path.join(scratch, "progress")
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.loads, "merge_price_history", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            run()
+    assert run().prices.count() == 1
+    assert sorted(r["status"] for r in wh.raw("ingestion_log").collect()) == ["error", "success"]
+
+
+def test_two_merges_at_once_insert_each_key_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    batch = landed.normalize_price_bars(bars(spark, [bar("BBB", "2024-01-10T00:00:00", 5.0, "2024-01-11T00:00:00")]), instruments(spark))
+    merge = lambda _: loads.merge_price_history(Warehouse(spark, os.path.join(scratch, "wh")), batch, d("2024-01-12")).count
+    with ThreadPoolExecutor(2) as pool:
+        assert sorted(pool.map(merge, range(2))) == [0, 1]
