@@ -18,6 +18,7 @@ import uuid
 from contextlib import contextmanager, nullcontext
 
 from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +101,13 @@ class Warehouse:
     def ensure_raw_table(self, name: str) -> None:
         schema = RAW_TABLES[name]
         path = self.raw_path(name)
-        if not self._exists(path, schema):
-            empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
-            if name in MONTH_OF:
-                empty = empty.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
-            empty.write.mode("append").partitionBy(*self._partitioning(name)).parquet(path)
+        # A lock beside the table: its folder must not exist before it is created.
+        with self.single_writer(f"{name}.new"):
+            if not self._exists(path, schema):
+                empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+                if name in MONTH_OF:
+                    empty = empty.withColumn(MONTH_COLUMN, month_of(MONTH_OF[name]))
+                empty.write.mode("append").partitionBy(*self._partitioning(name)).parquet(path)
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended to raw table ``name`` by this warehouse's loads."""
@@ -209,7 +212,16 @@ class Warehouse:
         path = jvm.org.apache.hadoop.fs.Path(f"{self.raw_path(name)}/_writer.lock")
         fs = path.getFileSystem(conf)
         deadline = time.monotonic() + wait_seconds
-        while not fs.createNewFile(path):
+
+        def taken() -> bool:
+            try:
+                return fs.createNewFile(path)
+            except Py4JJavaError as error:  # another writer was faster by a moment
+                if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                    return False
+                raise
+
+        while not taken():
             if time.monotonic() > deadline:
                 raise ConcurrentWriteError(f"another writer holds {self.raw_path(name)}")
             time.sleep(0.2)
