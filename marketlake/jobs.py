@@ -358,7 +358,7 @@ def merge_price_history(spark, tables_dir):
     """Merge every landed bar; returns the rows appended to the raw prices."""
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
-    return loads.merge_price_history(wh, _normalized(t), config.DEFAULT_NOW).inserted
+    return loads.merge_price_history(wh, landed.first_bars(t.landed_bars, t.instruments), config.DEFAULT_NOW).inserted
 
 
 def merge_exchange_rates(spark, tables_dir):
@@ -482,7 +482,7 @@ def fx_rate_staleness(spark, tables_dir):
 def late_fills(spark, tables_dir):
     """Per ticker: merged landed rows that fill stored gaps versus new days."""
     t = _tables(spark, tables_dir)
-    inserted = merge.price_inserts(_normalized(t), t.price_history, config.DEFAULT_NOW)
+    inserted = merge.price_inserts(landed.first_bars(t.landed_bars, t.instruments), t.price_history, config.DEFAULT_NOW)
     return monitoring.late_fills(inserted, t.price_history)
 
 

@@ -12,7 +12,7 @@ polled all day sends one row per key and map task, not every delivery.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_timestamp_ntz
@@ -57,6 +57,11 @@ def _stored_on_batch_dates(stored: DataFrame, batch: DataFrame, column: str) ->
 
 def price_rule_violations(rows: DataFrame) -> DataFrame:
     """One row per (candidate row, broken rule) of the raw price table."""
+    return rows.select("ticker", "date", "ticker_name", F.explode(broken_rules()).alias("rule"))
+
+
+def broken_rules() -> Column:
+    """The names of the raw price table's rules that a candidate row breaks."""
     limits = PRICE_HISTORY_LENGTHS
     checks = F.array(
         F.when(F.col("ticker").isNull(), F.lit("ticker_not_null")),
@@ -64,8 +69,7 @@ def price_rule_violations(rows: DataFrame) -> DataFrame:
         F.when(F.length("ticker_name") > limits["ticker_name"], F.lit("ticker_name_length")),
         F.when(F.col("date").isNull(), F.lit("date_not_null")),
     )
-    broken = F.filter(checks, lambda rule: rule.isNotNull())
-    return rows.select("ticker", "date", "ticker_name", F.explode(broken).alias("rule"))
+    return F.filter(checks, lambda rule: rule.isNotNull())
 
 
 def conforming(limits=PRICE_HISTORY_LENGTHS):
@@ -123,7 +127,7 @@ def load_counts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ticker and in total: rows fetched, keys inserted, rows already stored.
 
     One aggregate per key first (so hot keys combine map-side), then one per
-    ticker, with a rollup adding the total row (ticker NULL).
+    ticker, whose sum is the total row (ticker NULL), all 0 for an empty batch.
     """
     stored_keys = (
         _stored_on_batch_dates(stored, batch, "date").select(*PRICE_KEY).distinct().withColumn("_stored", F.lit(True))
@@ -135,15 +139,14 @@ def load_counts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
     stored_flag = F.coalesce(F.col("_stored"), F.lit(False))
     inserted = (~stored_flag) & F.coalesce(F.col("_valid"), F.lit(False))
-    return (
-        per_key.rollup("ticker")
-        .agg(
-            F.sum("_rows").cast("long").alias("fetched_rows"),
-            F.count_if(inserted).cast("long").alias("inserted_rows"),
-            F.sum(F.when(stored_flag, F.col("_rows")).otherwise(F.lit(0))).cast("long").alias("existing_rows"),
-        )
-        .select("ticker", "fetched_rows", "inserted_rows", "existing_rows")
+    per_ticker = per_key.groupBy("ticker").agg(
+        F.sum("_rows").cast("long").alias("fetched_rows"),
+        F.count_if(inserted).cast("long").alias("inserted_rows"),
+        F.sum(F.when(stored_flag, F.col("_rows")).otherwise(F.lit(0))).cast("long").alias("existing_rows"),
     )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    totals = per_ticker.agg(*map(total, ("fetched_rows", "inserted_rows", "existing_rows")))
+    return per_ticker.unionByName(totals.withColumn("ticker", F.lit(None).cast("string")))
 
 
 def ignored_revisions(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -111,6 +111,6 @@ def rebuild_daily_performance(wh: Warehouse, landed_bars: DataFrame, instruments
     Late and backfilled rows take their place in every window, so rows of
     keys the merge did not touch can change too.
     """
-    loads.merge_price_history(wh, landed.normalize_price_bars(landed_bars, instruments), now)
+    loads.merge_price_history(wh, landed.first_bars(landed_bars, instruments), now)
     stg_prices = staging.stg_price_history(wh.raw("price_history").select(*PRICE_HISTORY.names))
     return wh.write_mart("mart_daily_performance", marts.mart_daily_performance(stg_prices), **marts.DAILY_LAYOUT)

@@ -2,7 +2,7 @@
 closes are, how much late deliveries backfill, which vendor revisions the
 insert-only merge leaves out, and how much of a USD return is currency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import BASE_CURRENCY
@@ -22,7 +22,7 @@ def fx_rate_staleness(usd_closes: DataFrame, stale_after_days: int = STALE_AFTER
     foreign = usd_closes.where(F.col("currency") != F.lit(BASE_CURRENCY))
     age = F.datediff("price_date", "fx_rate_date")
     return foreign.groupBy("currency").agg(
-        F.count(F.lit(1)).alias("conversions"),
+        F.count("fx_rate_date").alias("conversions"),
         F.count_if(F.col("fx_rate_date").isNull()).alias("missing_rate"),
         F.max(age).alias("max_age_days"),
         round_half_away(F.avg(age), 2).alias("mean_age_days"),
@@ -33,16 +33,16 @@ def fx_rate_staleness(usd_closes: DataFrame, stale_after_days: int = STALE_AFTER
 def late_fills(inserted: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ticker: merged rows that fill gaps in the stored history versus new days.
 
-    A merged row fills a gap when its date is on or before the ticker's
-    latest stored date; otherwise it extends the history. Tickers with no
-    stored history only extend it.
+    A merged row fills a gap when its date lies between the ticker's first and
+    last stored dates; otherwise it extends the history, at either end. Tickers
+    with no stored history only extend it.
     """
-    latest = stored.groupBy("ticker").agg(F.max("date").alias("_stored_until"))
-    rows = inserted.select("ticker", "date").join(latest, "ticker", "left")
-    fills = F.col("_stored_until").isNotNull() & (F.col("date") <= F.col("_stored_until"))
+    known = stored.groupBy("ticker").agg(F.min("date").alias("_stored_from"), F.max("date").alias("_stored_until"))
+    rows = inserted.select("ticker", "date").join(known, "ticker", "left")
+    fills = F.coalesce(F.col("date").between(F.col("_stored_from"), F.col("_stored_until")), F.lit(False))
     return rows.groupBy("ticker").agg(
         F.count_if(fills).alias("gap_fills"),
-        F.count_if(~F.coalesce(fills, F.lit(False))).alias("new_days"),
+        F.count_if(~fills).alias("new_days"),
         F.min(F.when(fills, F.col("date"))).alias("earliest_fill"),
         F.max(F.when(fills, F.col("date"))).alias("latest_fill"),
     )
@@ -65,13 +65,18 @@ def usd_return_attribution(daily: DataFrame, usd_daily: DataFrame) -> DataFrame:
     Over the days that have both a native and a USD daily return:
     ``(1 + usd) = (1 + native) * (1 + currency)``, so the currency part is
     ``((1 + usd/100) / (1 + native/100) - 1) * 100``, 4 places; NULL when the
-    native return is -100%. Both inputs are partitioned by ticker already, so
-    the join adds no shuffle of its own when they come from one plan.
+    native return is -100%. After days without a usable rate the USD return
+    spans more days than the native one; such days are left out. Both inputs
+    are partitioned by ticker already, so the join adds no shuffle of its own
+    when they come from one plan.
     """
-    native = daily.select("ticker", "price_date", F.col("daily_return_pct").alias("native_return_pct"))
-    usd = usd_daily.select("ticker", "price_date", "currency", F.col("daily_return_usd_pct").alias("usd_return_pct"))
+    since = F.lag("price_date").over(Window.partitionBy("ticker").orderBy("price_date"))
+    native = daily.select("ticker", "price_date", F.col("daily_return_pct").alias("native_return_pct"), since.alias("_since"))
+    usd = usd_daily.select(
+        "ticker", "price_date", "currency", F.col("daily_return_usd_pct").alias("usd_return_pct"), since.alias("_usd_since")
+    )
     both = native.join(usd, ["ticker", "price_date"], "inner").where(
-        F.col("native_return_pct").isNotNull() & F.col("usd_return_pct").isNotNull()
+        F.col("native_return_pct").isNotNull() & F.col("usd_return_pct").isNotNull() & (F.col("_since") == F.col("_usd_since"))
     )
     growth = F.try_divide(F.lit(1.0) + F.col("usd_return_pct") / F.lit(100.0), F.lit(1.0) + F.col("native_return_pct") / F.lit(100.0))
     currency_part = F.when(F.col("native_return_pct") != F.lit(-100.0), (growth - F.lit(1.0)) * F.lit(100.0))

@@ -11,18 +11,20 @@ def _q(ctes: str, select: str) -> str:
 
 REFERENCE_SQL = {
     "usd_return_attribution": _q(
-        USD_DAILY,
+        USD_DAILY + """,
+native AS (SELECT *, lag(price_date) OVER (PARTITION BY ticker ORDER BY price_date) AS since FROM mart_daily_performance),
+in_usd AS (SELECT *, lag(price_date) OVER (PARTITION BY ticker ORDER BY price_date) AS since FROM usd_daily_performance)""",
         """SELECT d.ticker, d.price_date, u.currency, d.daily_return_pct AS native_return_pct,
        u.daily_return_usd_pct AS usd_return_pct,
        CASE WHEN d.daily_return_pct <> -100
             THEN round(((1.0 + u.daily_return_usd_pct / 100.0) / (1.0 + d.daily_return_pct / 100.0) - 1.0) * 100.0 * 10000.0) / 10000.0
        END AS currency_return_pct
-FROM mart_daily_performance d JOIN usd_daily_performance u ON d.ticker = u.ticker AND d.price_date = u.price_date
+FROM native d JOIN in_usd u ON d.ticker = u.ticker AND d.price_date = u.price_date AND d.since = u.since
 WHERE d.daily_return_pct IS NOT NULL AND u.daily_return_usd_pct IS NOT NULL""",
     ),
     "fx_rate_staleness": _q(
         USD_CLOSES,
-        """SELECT currency, count(*) AS conversions, count(*) FILTER (WHERE fx_rate_date IS NULL) AS missing_rate,
+        """SELECT currency, count(fx_rate_date) AS conversions, count(*) FILTER (WHERE fx_rate_date IS NULL) AS missing_rate,
        max(price_date - fx_rate_date) AS max_age_days,
        round(avg(price_date - fx_rate_date) * 100.0) / 100.0 AS mean_age_days,
        count(*) FILTER (WHERE price_date - fx_rate_date > 3) AS stale_conversions
@@ -30,10 +32,10 @@ FROM usd_close_all_currencies WHERE currency <> 'USD' GROUP BY currency""",
     ),
     "late_fills": _q(
         PRICE_MERGE + """,
-stored_until AS (SELECT ticker, max(date) AS until FROM price_history GROUP BY ticker),
+stored_range AS (SELECT ticker, min(date) AS since, max(date) AS until FROM price_history GROUP BY ticker),
 flagged AS (
-    SELECT m.ticker, m.date, s.until IS NOT NULL AND m.date <= s.until AS fill
-    FROM merged m LEFT JOIN stored_until s ON m.ticker = s.ticker
+    SELECT m.ticker, m.date, coalesce(m.date BETWEEN s.since AND s.until, false) AS fill
+    FROM merged m LEFT JOIN stored_range s ON m.ticker = s.ticker
 )""",
         """SELECT ticker, count(*) FILTER (WHERE fill) AS gap_fills, count(*) FILTER (WHERE NOT fill) AS new_days,
        min(date) FILTER (WHERE fill) AS earliest_fill, max(date) FILTER (WHERE fill) AS latest_fill

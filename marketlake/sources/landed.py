@@ -11,10 +11,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import BASE_CURRENCY, TRACKED_CURRENCIES
 from ..functions import as_date, local_date, nan_to_null, whole_units
+from ..operators.merge import PRICE_KEY, PRICE_PREFERENCE, broken_rules, first_per_key
 
 # A rate value is usable when it is a JSON number or a string holding a
 # decimal number (optionally signed, optionally with an exponent).
@@ -33,10 +33,28 @@ def normalize_price_bars(landed_bars: DataFrame, instruments: DataFrame) -> Data
     own wall clock; NaN prices become NULL; volume is truncated toward zero.
     Repeated rows and repeated keys all stay.
     """
+    return _named(_typed(landed_bars), instruments)
+
+
+def first_bars(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The normalised bar that a merge keeps for each ticker and day.
+
+    The same as the first of ``normalize_price_bars`` per key, but chosen before
+    the join with the instruments: that join may shuffle by ticker, and a ticker
+    polled all day then brings one row a day to its task, not every delivery.
+    """
+    order = [x for x in PRICE_PREFERENCE if x != "ticker_name"]  # one name per ticker
+    return _named(first_per_key(_typed(landed_bars), PRICE_KEY, order), instruments)
+
+
+def _named(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     names = instruments.select("ticker", "ticker_name")
-    return landed_bars.join(names, "ticker", "inner").select(
+    return bars.join(names, "ticker", "inner").select("ticker", "ticker_name", *[x for x in bars.columns if x != "ticker"])
+
+
+def _typed(landed_bars: DataFrame) -> DataFrame:
+    return landed_bars.select(
         "ticker",
-        "ticker_name",
         local_date(F.col("ts"), F.col("exchange_tz")).alias("date"),
         nan_to_null(F.col("open")).alias("open"),
         nan_to_null(F.col("high")).alias("high"),
@@ -53,7 +71,12 @@ def _utc_instant(moment: _dt.datetime) -> Column:
 
 
 def select_ingest_window(landed_bars: DataFrame, instruments: DataFrame, as_of, lookback_days: int) -> DataFrame:
-    """Normalised bars with ``as_of - lookback_days <= date <= as_of``.
+    """Normalised bars with ``as_of - lookback_days <= date <= as_of``."""
+    return normalize_price_bars(bars_in_window(landed_bars, as_of, lookback_days), instruments)
+
+
+def bars_in_window(landed_bars: DataFrame, as_of, lookback_days: int) -> DataFrame:
+    """Landed bars with ``as_of - lookback_days <= local date <= as_of``.
 
     A coarse filter on the bar timestamp, widened by the largest zone
     offsets, is applied first so that the Parquet scan can skip row groups;
@@ -63,44 +86,39 @@ def select_ingest_window(landed_bars: DataFrame, instruments: DataFrame, as_of,
     lo = _dt.datetime.combine(day - _dt.timedelta(days=lookback_days), _dt.time()) - _ZONE_SLACK
     hi = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time()) + _ZONE_SLACK
     coarse = landed_bars.where((F.col("ts") >= _utc_instant(lo)) & (F.col("ts") < _utc_instant(hi)))
-    rows = normalize_price_bars(coarse, instruments)
-    return rows.where(F.col("date").between(F.date_sub(as_date(day), lookback_days), as_date(day)))
+    date = local_date(F.col("ts"), F.col("exchange_tz"))
+    return coarse.where(date.between(F.date_sub(as_date(day), lookback_days), as_date(day)))
 
 
-# The payload's envelope: any JSON value converts to text, so only invalid
-# JSON or a non-object payload fails this parse.
-_ENVELOPE = T.StructType(
-    [
-        T.StructField("result", T.StringType()),
-        T.StructField("rates", T.StringType()),
-        T.StructField("_malformed", T.StringType()),
-    ]
-)
-
-
-def _rates_schema(currencies) -> T.StructType:
-    return T.StructType([T.StructField(code, T.StringType()) for code in currencies])
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def parse_payloads(landed_fx: DataFrame, currencies=TRACKED_CURRENCIES) -> DataFrame:
     """Each payload with its parse outcome.
 
-    The envelope is parsed first; the ``rates`` object is then parsed on its
-    own, extracting only the tracked codes, each as text, so that one quoted
-    or odd value never hides the others and a ``rates`` that is not an object
-    simply has no usable rate. Adds ``_status`` ('malformed', 'not_success'
-    or 'ok') and ``_rates`` (the tracked values as text).
+    A payload must be one JSON object and nothing else: single quotes, NaN,
+    text after the object or an object that names a key twice make it
+    malformed. Only the tracked codes are taken from ``rates``, each as text,
+    so that one quoted or odd value never hides the others; a ``rates`` that is
+    not an object, text holding JSON included, has no usable rate. Adds
+    ``_status`` ('malformed', 'not_success' or 'ok') and ``_rates`` (the
+    tracked values as text).
     """
-    permissive = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
-    parsed = landed_fx.withColumn("_json", F.from_json(F.col("payload"), _ENVELOPE, permissive))
-    malformed = F.col("payload").isNull() | F.col("_json").isNull() | F.col("_json._malformed").isNotNull()
+    # Within brackets, text after the object breaks the array or adds to it.
+    values = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]"))).try_cast("array<variant>")
+    parsed = landed_fx.withColumn("_values", values)
+    parsed = parsed.withColumn("_json", F.when(F.size("_values") == 1, F.col("_values")[0]))
+    parsed = parsed.withColumn("_found", F.try_variant_get("_json", "$.rates", "variant"))
     status = (
-        F.when(malformed, F.lit("malformed"))
-        .when(F.col("_json.result").eqNullSafe(F.lit("success")), F.lit("ok"))
+        F.when(~_is_object(F.col("_json")), F.lit("malformed"))
+        .when(F.try_variant_get("_json", "$.result", "string").eqNullSafe(F.lit("success")), F.lit("ok"))
         .otherwise(F.lit("not_success"))
     )
-    rates = F.from_json(F.col("_json.rates"), _rates_schema(currencies), {"mode": "PERMISSIVE"})
-    return parsed.withColumn("_status", status).withColumn("_rates", rates).drop("_json")
+    rates = F.struct(
+        *[F.when(_is_object(F.col("_found")), F.try_variant_get("_found", f"$.{code}", "string")).alias(code) for code in currencies]
+    )
+    return parsed.withColumn("_status", status).withColumn("_rates", rates).drop("_values", "_json", "_found")
 
 
 def _rate_entries(parsed: DataFrame, currencies) -> DataFrame:
@@ -166,6 +184,17 @@ def price_rejects(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return untracked_bars(landed_bars, instruments).unionByName(tickers_without_bars(landed_bars, instruments))
 
 
+def rule_breaking_bars(landed_bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Bars of tracked tickers that the raw price table refuses, as rejects with
+    the rule as reason."""
+    return normalize_price_bars(landed_bars, instruments).select(
+        F.lit("prices").alias("source"),
+        F.col("ticker").alias("item"),
+        F.col("landed_at").alias("at"),
+        F.explode(broken_rules()).alias("reason"),
+    )
+
+
 def fx_rejects(landed_fx: DataFrame, currencies=TRACKED_CURRENCIES) -> DataFrame:
     """Payloads that cannot load and tracked currencies without a usable rate."""
     parsed = parse_payloads(landed_fx, currencies)
