@@ -8,9 +8,9 @@ reasoning, or number the turns left) and the conversation is marked, because
 its spans then do not add up to what a model would have seen.
 """
 
-import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ LEARNED = ("assistant",)
 def escape(text: str) -> str:
     r"""Without control strings: each ``<|`` gets a backslash, as does each
     ``<\|``, ``<\\|`` and so on, so that ``unescape`` can take it away again."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:
@@ -38,7 +38,7 @@ def unescape(text: str) -> str:
 
 def render_marked(turns: Turns) -> str:
     """Each turn as start mark, role, line break, text, end mark, line break."""
-    role = lambda x: escape(x.replace("\\", "\\\\").replace("\n", "\\n"))
+    role = lru_cache(maxsize=64)(lambda x: escape(x.replace("\\", "\\\\").replace("\n", "\\n")))
     return "".join(f"{START}{role(who)}\n{escape(text)}{END}\n" for who, text in turns)
 
 
@@ -49,6 +49,20 @@ def read_marked(formatted: str) -> Turns:
     return [(role(who), unescape(text.removesuffix(END + "\n"))) for who, _, text in turns]
 
 
+def shared_length(a: str, b: str, back: bool = False) -> int:
+    """How many characters ``a`` and ``b`` have in common from the start, or from
+    the end; whole stretches are compared, half of what is left at a time."""
+    done, most = 0, min(len(a), len(b))
+    while done < most:
+        upto = (done + most + 1) // 2
+        part = (lambda x: x[len(x) - upto : len(x) - done]) if back else (lambda x: x[done:upto])
+        if part(a) == part(b):
+            done = upto
+        else:
+            most = upto - 1
+    return done
+
+
 def locate(turns: Turns, render: Template) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]], bool]:
     """The rendered text; the span of each turn; the spans of the learned texts
     alone, without marks; and whether the template rewrites history."""
@@ -57,13 +71,12 @@ def locate(turns: Turns, render: Template) -> tuple[str, list[tuple[int, int]],
         after = render(turns[: i + 1])
         start = len(before)
         if not after.startswith(before):
-            rewrites, start = True, len(os.path.commonprefix([before, after]))
+            rewrites, start = True, shared_length(before, after)
         spans.append((start, len(after)))
         if role in LEARNED:
             # Two texts without a common character show where the text lies.
             a, b = (render([*turns[:i], (role, x)]) for x in "ab")
-            tail = len(os.path.commonprefix([a[::-1], b[::-1]]))
-            learned.append((len(os.path.commonprefix([a, b])), len(after) - tail))
+            learned.append((shared_length(a, b), len(after) - shared_length(a, b, back=True)))
         before = after
     return before, spans, learned, rewrites
 

@@ -60,6 +60,12 @@ def test_chat_round_trip_and_loss_mask(spark):
     assert len(rows) == 3 and not any(x.rewrites for x in rows)
 
 
+def test_shared_length_from_both_ends():
+    cases = [("", "a"), ("abc", "abc"), ("abxc", "abyyc"), ("aa", "aaa"), ("x", "y")]
+    assert [chat.shared_length(a, b) for a, b in cases] == [0, 3, 2, 2, 0]
+    assert [chat.shared_length(a, b, back=True) for a, b in cases] == [0, 3, 1, 2, 0]
+
+
 def test_template_that_rewrites_history_is_marked():
     count_down = lambda turns: "".join(f"{len(turns) - i}:{text};" for i, (_, text) in enumerate(turns))
     assert chat.locate([("user", "a"), ("user", "b")], count_down)[3]
