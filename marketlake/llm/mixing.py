@@ -9,6 +9,8 @@ by Newton's method on the dual. The sums it needs are taken over all documents
 at once, from counts by source and size. Rates are then rounded to whole copies.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ MOST = 3
 WEIGHTS = (1, 2, 3)
 #: Newton steps between two tables written; and how near the target is near enough.
 STEPS = 4
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 #: Copies are dealt out in streams of about this many documents.
 STREAM_ROWS = 50_000
+#: How often a stream's copies are mended after rounding; each time at least halves what is missing.
+MENDS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +55,11 @@ def source_targets(sources: DataFrame) -> DataFrame:
         full, share = sums["full"], (sums["total"] - (sums["fixed"] or 0)) / sums["weight"]
 
 
+def _rate(power: Column) -> Column:
+    """exp(power), and exactly ``MOST`` where it would be more."""
+    return F.when(power >= math.log(MOST), F.lit(float(MOST))).otherwise(F.exp(power))
+
+
 def _tilts(counts: DataFrame, targets: DataFrame) -> DataFrame:
     """(key, source_size, target, mean, tilt): the rate is exp(tilt * size / mean)."""
     means = counts.groupBy("key").agg((F.sum(F.col("size") * F.col("rows")) / F.sum("rows")).alias("mean"))
@@ -64,17 +73,21 @@ def _tilts(counts: DataFrame, targets: DataFrame) -> DataFrame:
     while not state.where("not done").isEmpty():
         for _ in range(STEPS):
             x = F.col("size") / F.col("mean")
-            rate = F.exp(F.least(F.col("tilt") * x, F.log(F.lit(float(MOST)))))
+            rate = _rate(F.col("tilt") * x)
             words = F.col("rows") * F.col("size") * rate
-            sums = counts.join(state.where("not done").select("key", "mean", "tilt"), "key").groupBy("key").agg(
+            # One join a step: the state goes along with the sums, so that plans grow by the step only.
+            sums = counts.join(state, "key").groupBy(*state.columns).agg(
                 F.sum(words).alias("words"), F.sum(F.when(rate < MOST, words * x).otherwise(0.0)).alias("slope")
             )
             excess = F.col("words") - F.col("target")
             low, high = F.when(excess < 0, F.col("tilt")).otherwise(F.col("low")), F.when(excess > 0, F.col("tilt")).otherwise(F.col("high"))
-            step = F.col("tilt") - F.try_divide(excess, F.col("slope"))
+            # On the logarithm of the sums, which is closer to a straight line.
+            step = F.col("tilt") - F.log(F.col("words") / F.col("target")) * F.try_divide("words", "slope")
             inside = F.coalesce((step > low) & (step < high), F.lit(False))
+            far = 2 * F.greatest(F.lit(1.0), F.abs("tilt"))
+            between = (F.greatest(low, F.col("tilt") - far) + F.least(high, F.col("tilt") + far)) / 2
             done = F.abs(excess) <= TOLERANCE * F.col("target")
-            moved = state.join(sums, "key", "left").withColumns({"low_": low, "high_": high, "next": F.when(inside, step).otherwise((low + high) / 2), "done_": done | (high - low < 1e-12)})
+            moved = sums.withColumns({"low_": low, "high_": high, "next": F.when(inside, step).otherwise(between), "done_": done | (high - low < 1e-12)})
             state = moved.select(
                 "key", "source_size", "target", "mean",
                 *(F.when(F.col("done"), F.col(a)).otherwise(F.col(b)).alias(a) for a, b in (("low", "low_"), ("high", "high_"))),
@@ -93,8 +106,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     a source of their own, the last in order. Texts without words are taken
     once, or ``MOST`` times if all of their source is. Documents are dealt out
     in the order of their size, so that what rounding adds to one it takes from
-    the next of like size: a source misses its target by less than one document
-    for each stream. The result is the same on each run.
+    the next of like size. What a stream still lacks, or has too much, is made up
+    with single copies, the largest that fit first. The result is the same on
+    each run.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("~"))
     sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), key.alias("key"), word_count(F.col("text")).alias("size"))
@@ -105,13 +119,20 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     streams = 1 + sizes.count() // STREAM_ROWS
     stream = F.pmod(F.xxhash64("doc_id", "version"), F.lit(streams))
-    rate = F.exp(F.least(F.coalesce(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(0.0)), F.log(F.lit(float(MOST)))))
+    rate = _rate(F.coalesce(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(0.0)))
     rate = F.when(F.col("target") >= F.col("source_size") * MOST, F.lit(float(MOST))).otherwise(rate)
     placed = sizes.join(tilts, "key").withColumns({"stream": stream, "rate": rate})
-    order = Window.partitionBy("key", "stream").orderBy("size", "doc_id", "version").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.pmod(F.xxhash64("stream"), F.lit(1000)) / 1000 if streams > 1 else F.lit(0.5)
-    upto = F.sum("rate").over(order)
-    placed = placed.withColumn("upto", upto)
-    copies = F.floor(F.col("upto") + start) - F.floor(F.col("upto") - F.col("rate") + start)
-    copies = F.when(F.col("rate") >= MOST, F.lit(MOST)).otherwise(F.least(copies, F.lit(MOST)))
+    order = Window.partitionBy("key", "stream").orderBy(F.desc("size"), "doc_id", "version").rowsBetween(Window.unboundedPreceding, 0)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = placed.withColumn("upto", F.sum("rate").over(order))
+    copies = F.floor(F.col("upto") + 0.5) - F.floor(F.col("upto") - F.col("rate") + 0.5)
+    placed = placed.withColumn("copies", F.when(F.col("rate") >= MOST, F.lit(MOST)).otherwise(F.least(copies, F.lit(MOST))))
+    for _ in range(MENDS):
+        placed = placed.withColumn("missing", F.sum(F.col("size") * (F.col("rate") - F.col("copies"))).over(whole))
+        room = F.when(F.col("missing") > 0, F.col("copies") < MOST).otherwise(F.col("copies") > 0)
+        fits = room & (F.col("size") > 0) & (F.col("size") <= F.abs("missing"))
+        placed = placed.withColumn("fits", fits).withColumn("reach", F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(order))
+        change = F.when(F.col("fits") & (F.col("reach") <= F.abs("missing")), F.signum("missing")).otherwise(0)
+        placed = placed.withColumn("copies", (F.col("copies") + change).cast("long"))
+    copies = F.col("copies")
     return placed.select("doc_id", "version", "size", "source_size", "target", copies.cast("long").alias("copies"))

@@ -73,7 +73,7 @@ def test_mix_meets_its_targets(spark):
     assert len(rows) == 3000 and sum(x.size for x in rows) == sum({x.source_size: x.source_size for x in rows}.values())
     for source in {x.source_size for x in rows}:
         own = [x for x in rows if x.source_size == source]
-        assert abs(sum(x.size * x.copies for x in own) - own[0].target) < 150
+        assert abs(sum(x.size * x.copies for x in own) - own[0].target) <= 5  # the shortest text
         assert max(x.copies for x in own) <= MOST and own[0].target <= MOST * source
     again = mix_sources(docs).collect()
     assert sorted(rows) == sorted(again)
