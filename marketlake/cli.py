@@ -4,10 +4,12 @@
     python -m marketlake.cli load    --tables DIR --warehouse DIR [--as-of ...] [--backfill]
     python -m marketlake.cli build   --tables DIR --warehouse DIR
     python -m marketlake.cli check   --tables DIR --warehouse DIR
+    python -m marketlake.cli report  --tables DIR --warehouse DIR --name market_overview [--as-of ...]
 
 ``--tables`` holds the stored snapshots and landed deliveries; the warehouse
 (on shared storage) receives appended loads, mart tables and the audit log.
 ``nightly`` and ``check`` exit with status 1 when any data check fails.
+``check`` and ``report`` read the marts as ``nightly`` or ``build`` last published them.
 """
 
 import argparse
@@ -17,19 +19,32 @@ import sys
 from pyspark.sql import SparkSession
 
 from . import config
-from .operators import quality
-from .plans import layers, loads
+from .functions.labels import with_report_labels
+from .operators import quality, staging
+from .plans import layers, loads, reports
 from .sources.tables import TableFolder
 from .sources.warehouse import Warehouse
 
+# Each takes (warehouse, tables, run date).
+REPORTS = {
+    "market_overview": lambda wh, t, day: reports.market_overview(wh.mart("mart_executive_summary")),
+    "return_ranking": lambda wh, t, day: reports.return_ranking(wh.mart("mart_executive_summary")),
+    "volatility_ranking": lambda wh, t, day: reports.volatility_ranking(wh.mart("mart_executive_summary")),
+    "indexed_performance": lambda wh, t, day: reports.indexed_performance(wh.mart("mart_daily_performance"), t.watchlist, as_of=day),
+    "benchmark_correlation": lambda wh, t, day: reports.benchmark_correlation(wh.mart("mart_daily_performance"), t.watchlist, as_of=day),
+    "fx_trend": lambda wh, t, day: reports.fx_trend(staging.stg_exchange_rates(wh.raw("exchange_rates")), as_of=day),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="marketlake")
-    p.add_argument("command", choices=["nightly", "load", "build", "check"])
+    p.add_argument("command", choices=["nightly", "load", "build", "check", "report"])
     p.add_argument("--tables", required=True, help="folder of stored and landed tables")
     p.add_argument("--warehouse", required=True, help="shared folder for raw loads, marts and logs")
     p.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).date().isoformat(), help="run date (YYYY-MM-DD), by default today in UTC")
     p.add_argument("--backfill", action="store_true", help="load 365 days of bars instead of 7")
+    p.add_argument("--name", choices=sorted(REPORTS), default="market_overview", help="the report to print")
+    p.add_argument("--rows", type=int, default=100, help="rows of the report to print")
     p.add_argument("--database", default=None, help="catalog database for bucketed mart tables")
     return p
 
@@ -50,12 +65,13 @@ def main(argv=None) -> int:
         lookback = config.BACKFILL_LOOKBACK_DAYS if args.backfill else config.DAILY_LOOKBACK_DAYS
         loads.audited_load(wh, t.landed_bars, t.landed_fx, t.instruments, as_of, now, lookback).show(truncate=False)
         return 0
-    built = layers.materialize_layers(wh, t.instruments, now)
     if args.command == "build":
-        built.summary.show(truncate=False)
+        layers.materialize_layers(wh, t.instruments, now).summary.show(truncate=False)
+        return 0
+    if args.command == "report":
+        with_report_labels(REPORTS[args.name](wh, t, as_of)).show(args.rows, truncate=False)
         return 0
-    models = {k: v for k, v in built.models.items() if k != "mart_currency_impact"}
-    report = quality.quality_report(models)
+    report = quality.quality_report(layers.published_models(wh))
     report.show(30, truncate=False)
     return 1 if quality.failed_checks(report) else 0
 

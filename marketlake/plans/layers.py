@@ -102,9 +102,20 @@ def nightly_run(
     built = materialize_layers(wh, instruments, now)
     models = {k: v for k, v in built.models.items() if k != "mart_currency_impact"}
     report = quality.quality_report(models)
+    report = wh.spark.createDataFrame(report.collect(), report.schema)  # one row a check, run once
     return NightlyRun(log, built, report, quality.failed_checks(report))
 
 
+def published_models(wh: Warehouse) -> dict:
+    """The models that declare checks, marts as last published."""
+    return {
+        "stg_price_history": staging.stg_price_history(wh.raw("price_history")),
+        "stg_exchange_rates": staging.stg_exchange_rates(wh.raw("exchange_rates")),
+        "mart_daily_performance": wh.mart("mart_daily_performance"),
+        "mart_executive_summary": wh.mart("mart_executive_summary"),
+    }
+
+
 def rebuild_daily_performance(wh: Warehouse, landed_bars: DataFrame, instruments: DataFrame, now) -> DataFrame:
     """Merge every landed bar, then rebuild the daily mart over the result.
 

@@ -13,11 +13,12 @@ folder of its own and the mart then points at it, so nothing is deleted.
 """
 
 import datetime as _dt
+import logging
 import time
 import uuid
 from contextlib import contextmanager, nullcontext
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ MONTH_OF = {"price_history": "date", "exchange_rates": "rate_date"}
 
 
 BUILD_COLUMN = "build"
+log = logging.getLogger(__name__)
 
 
 def _build_id() -> str:
@@ -87,9 +89,18 @@ class Warehouse:
         try:
             self.spark.read.schema(schema).parquet(path)
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a table that cannot be read is not an empty one
             return False
 
+    def _finished(self, pattern: str) -> list[str]:
+        """The folders matching ``pattern`` whose write was committed, in order of name."""
+        spark = self.spark.sparkContext
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+        return sorted(x.getPath().getParent().toString() for x in found or [])
+
     def ensure_raw_tables(self) -> None:
         """Create the raw tables that do not exist yet, empty and typed."""
         for name in RAW_TABLES:
@@ -236,22 +247,24 @@ class Warehouse:
 
         Each build is written to a folder of its own (``build=<id>`` below the
         mart's folder) and the mart then points at it: readers never see a
-        half-written table, and no earlier file is deleted. ``bucket_by``
+        half-written table, a failed build leaves the one before in place, and
+        no earlier file is deleted. ``bucket_by``
         hash-buckets the files on those columns (``buckets`` defaults to the
         session's shuffle partitions) and keeps each bucket sorted by
-        ``sort_by``; the bucketed build is registered in ``database``.
+        ``sort_by``; the bucketed build is registered in ``database`` as a
+        table of its own, and the view ``name`` then selects from it.
         """
-        path = f"{self.mart_path(name)}/{BUILD_COLUMN}={_build_id()}"
+        build = _build_id()
+        path = f"{self.mart_path(name)}/{BUILD_COLUMN}={build}"
         if bucket_by and self.database and self._catalog_usable():
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            table = f"`{self.database}`.`{name}`"
-            # The table is external (it has a path), so dropping it removes
-            # only the catalog entry; the previous build's files stay.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            view = f"`{self.database}`.`{name}`"
+            table = f"`{self.database}`.`{name}_{build.lower().replace('-', '_')}`"
             writer = rows.write.format("parquet").option("path", path).bucketBy(n, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
             writer.saveAsTable(table)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
             built = self.spark.table(table)
         else:
             rows.write.parquet(path)
@@ -270,21 +283,26 @@ class Warehouse:
             try:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
                 self._catalog_ok = True
-            except Exception:  # any catalog failure falls back to plain files
+            except (PySparkException, Py4JJavaError) as error:
+                log.warning("marts are written without buckets: database %s cannot be used (%s)", self.database, error)
                 self._catalog_ok = False
         return self._catalog_ok
 
     def mart(self, name: str, schema=None) -> DataFrame:
-        """The latest build of mart ``name``."""
-        if name in self._builds:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(self._builds[name])
-        every = self.spark.read.parquet(self.mart_path(name))
-        latest = every.select(F.max(BUILD_COLUMN)).scalar()
-        return every.where(F.col(BUILD_COLUMN) == latest).drop(BUILD_COLUMN)
+        """The latest finished build of mart ``name``."""
+        path = self._builds.get(name) or next(reversed(self._finished(f"{self.mart_path(name)}/{BUILD_COLUMN}=*")), None)
+        if path is None:
+            raise FileNotFoundError(f"{self.mart_path(name)} has no finished build")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def write_quarantine(self, rejects: DataFrame, load_id: str) -> None:
-        """Set rejected input aside with its reason, one partition per load."""
+        """Set rejected input aside with its reason, one partition per load.
+
+        A load that is tried again finds its rejects in place and adds none.
+        """
+        if self._finished(self._load_path(self.quarantine_path(), load_id)):
+            return
         rejects.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE.fields]).write.mode("append").parquet(
             self._load_path(self.quarantine_path(), load_id)
         )

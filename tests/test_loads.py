@@ -195,6 +195,8 @@ def test_stream_restart_adds_nothing(spark, scratch):
     # Replaying the same files with fresh progress still adds nothing.
     replay = ingest.incremental_ingest(wh, files, None, instruments(spark), os.path.join(scratch, "progress2"))
     assert replay.prices.count() == 2
+    # Each attempt logs only what it inserted itself.
+    assert sorted(r["records_loaded"] for r in wh.raw("ingestion_log").collect()) == [0, 1, 1]
 
 
 def test_nightly_run_rebuilds_and_checks(spark, scratch, tables_small):
@@ -215,10 +217,26 @@ def test_nightly_run_rebuilds_and_checks(spark, scratch, tables_small):
 def test_command_line_exit_status(spark, scratch, tables_odd):
     from marketlake import cli
 
-    status = cli.main(["check", "--tables", tables_odd, "--warehouse", scratch])
+    at = ["--tables", tables_odd, "--warehouse", scratch]
+    with pytest.raises(FileNotFoundError):  # nothing is published yet
+        cli.main(["check", *at])
+    assert cli.main(["build", *at]) == 0
+    status = cli.main(["check", *at])
     # The odd tables hold NULL names and repeated keys: the checks fail.
     assert status == 1
     assert spark.table("mart_daily_performance").count() > 0
+    assert len(os.listdir(os.path.join(scratch, "marts", "mart_daily_performance"))) == 1  # a check builds nothing
+
+
+def test_reports_of_the_published_marts(spark, scratch, tables_small, capsys):
+    from marketlake import cli
+
+    at = ["--tables", tables_small, "--warehouse", scratch, "--as-of", "2024-08-31"]
+    cli.main(["build", *at])
+    for name in cli.REPORTS:
+        capsys.readouterr()
+        assert cli.main(["report", *at, "--name", name, "--rows", "5"]) == 0
+        assert len(capsys.readouterr().out.splitlines()) > 5, name
 
 
 def test_rates_that_are_not_an_object(spark):
@@ -273,9 +291,21 @@ def test_rebuilding_replaces_marts_without_deleting(spark, scratch, tables_small
     assert spark.table("marketlake_rebuild_test.mart_daily_performance").count() == second["mart_daily_performance"]
 
 
+def test_a_failed_rebuild_leaves_the_mart_in_place(spark, scratch):
+    wh = Warehouse(spark, scratch, database="marketlake_failed_build_test")
+    good = spark.range(5).withColumnRenamed("id", "ticker")
+    bad = good.select(F.raise_error(F.lit("made-up failure")).cast("long").alias("ticker"))
+    wh.write_mart("mart_daily_performance", good, bucket_by=("ticker",), buckets=2)
+    with pytest.raises(Exception, match="made-up failure"):
+        wh.write_mart("mart_daily_performance", bad, bucket_by=("ticker",), buckets=2)
+    assert spark.table("marketlake_failed_build_test.mart_daily_performance").count() == 5
+    assert Warehouse(spark, scratch).mart("mart_daily_performance").count() == 5
+
+
 def test_a_failed_micro_batch_is_raised_and_read_again(spark, scratch, monkeypatch):
     landing = os.path.join(scratch, "landing")
-    bars(spark, [bar("BBB", "2024-01-10T00:00:00", 5.0, "2024-01-11T00:00:00")]).coalesce(1).write.parquet(landing + "/bars-1")
+    rows = [bar(ticker, "2024-01-10T00:00:00", 5.0, "2024-01-11T00:00:00") for ticker in ("BBB", "UNTRACKED")]
+    bars(spark, rows).coalesce(1).write.parquet(landing + "/bars-1")
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     run = lambda: ingest.incremental_ingest(
         wh, ingest.LandingFiles(landing + "/bars-*", "*.parquet"), None, instruments(spark), os.path.join(scratch, "progress")
@@ -286,6 +316,7 @@ def test_a_failed_micro_batch_is_raised_and_read_again(spark, scratch, monkeypat
             run()
     assert run().prices.count() == 1
     assert sorted(r["status"] for r in wh.raw("ingestion_log").collect()) == ["error", "success"]
+    assert wh.quarantine().count() == 1  # set aside once, though read twice
 
 
 def test_two_merges_at_once_insert_each_key_once(spark, scratch):
