@@ -149,8 +149,8 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
             keys, owners, sizes, kinds = [], [], [], []
             for _, shingles in _sets(batch):
                 size, set_id = len(shingles), _set_id(shingles)
-                if size < SHINGLE_WORDS or set_id in seen:
-                    continue  # below five shingles only equal sets are similar
+                if not _similar(size, size, size + 1) or set_id in seen:
+                    continue  # only equal sets are similar to so small a set
                 seen.add(set_id)
                 if size <= boundary:
                     front = _front(shingles, sketch, 2)

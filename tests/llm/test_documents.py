@@ -37,6 +37,15 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {x.doc_id for x in found if x.kept} == {None, *(x for x in want.values() if x)}
 
 
+def test_short_texts_link_from_four_shared_shingles_on(spark):
+    words = "a b c d e f g h i j".split()
+    texts = [words[:8], words[:9], ["x", *words[1:9]], ["y", "z", *words[2:9]], words[3:10], words[3:9]]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in found} == linked(rows)
+    assert linked(rows)[1] == 0
+
+
 def test_split_lists_lose_no_link(documents):
     found = near_duplicates(documents, list_rows=1)
     assert sorted(found.select("doc_id", "component_id").collect(), key=str) == sorted(
