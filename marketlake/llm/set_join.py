@@ -13,10 +13,14 @@ the few shingles at its front: two similar sets must share some of them.
 The boundary is the largest size at which the pairs cost less than the lists
 they spare (``subset_boundary``); small sets close to it enter both.
 
-Sets that share a list are compared with two of its members, a few times over,
-and whatever this has not brought together is compared in full. So a group of
-thousands of near copies costs about as many comparisons as it has members,
-and still no link between two groups is missed.
+Sets that share a list are compared with two of its members, a few times over.
+So a group of thousands of near copies costs about as many comparisons as it has
+members. Whatever this has not brought together is joined within the lists, but
+only with sets of the sizes that its place in the list allows: the further back
+in a set's order its first common shingle stands, the less can follow, and the
+smaller a similar set must be (``reach``). Pages that share a template but are
+not similar so never meet under the template's shingles, and still no link
+between two groups is missed.
 """
 
 import zlib
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
@@ -134,6 +138,12 @@ def subset_boundary(sketch: np.ndarray) -> int:
     return size
 
 
+def _reach(size: int, common: np.ndarray) -> np.ndarray:
+    """The size of the largest set similar to one of ``size`` shingles, if they
+    have at most ``common`` in common."""
+    return (100 + PERCENT) * common // PERCENT - size
+
+
 def _front(shingles: np.ndarray, sketch: np.ndarray, extra: int) -> np.ndarray:
     order = np.lexsort((shingles, sketch[_slots(shingles)]))
     return shingles[order[: len(shingles) - _least_overlap(len(shingles)) + extra]]
@@ -146,7 +156,7 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            keys, owners, sizes, kinds = [], [], [], []
+            keys, owners, sizes, reaches = [], [], [], []
             for _, shingles in _sets(batch):
                 size, set_id = len(shingles), _set_id(shingles)
                 if not _similar(size, size, size + 1) or set_id in seen:
@@ -155,23 +165,22 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
                 if size <= boundary:
                     front = _front(shingles, sketch, 2)
                     i, j = np.triu_indices(len(front), 1)
-                    front = np.sort(front)
                     keys.append(mix(front[i] + mix(front[j], 2), 3))
-                    kinds.append(False)
+                    reaches.append(_reach(size, size - j + 1))  # both, and all behind the second
                 if 100 * size > PERCENT * boundary:
                     keys.append(_front(shingles, sketch, 1))
-                    kinds.append(True)
+                    reaches.append(_reach(size, size - np.arange(len(keys[-1]))))
                 owners += [set_id] * (len(keys) - len(owners))
                 sizes += [size] * (len(keys) - len(sizes))
             if not keys:
                 continue
             lengths = [len(x) for x in keys]
-            keys, owners, sizes, kinds = np.concatenate(keys), *(np.repeat(x, lengths) for x in (owners, sizes, kinds))
+            keys, reaches, owners, sizes = np.concatenate(keys), np.concatenate(reaches), *(np.repeat(x, lengths) for x in (owners, sizes))
             shares = np.maximum(1, -(-(sketch[_slots(keys)] - usual) // list_rows))
             share = np.where(shares > 1, 1 + owners % shares, 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(owners), pa.array(sizes.astype(np.int32)), pa.array(kinds)],
-                ["key", "share", "set_id", "size", "single"],
+                [pa.array(keys.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(owners), pa.array(sizes.astype(np.int32)), pa.array(reaches.astype(np.int32))],
+                ["key", "share", "set_id", "size", "reach"],
             )
 
     return emit
@@ -253,6 +262,29 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(compared(stored(near), "shingles").where(_match("shingles_a", "shingles_b")).select("a", "b"))
 
 
+def _pair(x: Column, y: Column) -> tuple[Column, Column]:
+    return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
+
+
+def candidates(placed: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets in different components that may be similar.
+
+    ``placed`` has key, set_id, size, reach and component. Similar sets are
+    within each other's reach under the first key they share. Each list is cut
+    into bands of set size, the finer the longer it is, and a set goes to the
+    bands within its reach only, so that sets out of reach don't meet at all.
+    """
+    lists = placed.groupBy("key").agg(F.greatest(F.lit(1), F.floor(2 * F.max("size") / F.count("*"))).cast("int").alias("width"))
+    band = lambda size: F.floor(size / F.col("width")).cast("int")
+    least = F.ceil(F.col("size") * PERCENT / 100 - 1e-9)
+    banded = placed.join(lists, "key").withColumn("own", band(F.col("size"))).withColumn("other", F.explode(F.sequence(band(least), band(F.col("reach")))))
+    banded = banded.select("key", "own", "other", "set_id", "size", "reach", "component")
+    facing = banded.toDF("key", "other", "own", *(f"{c}_2" for c in ("set_id", "size", "reach", "component")))
+    near = (F.col("size") <= F.col("reach_2")) & (F.col("size_2") <= F.col("reach"))
+    met = banded.join(facing, ["key", "own", "other"]).where((F.col("component") < F.col("component_2")) & near)
+    return met.select(*_pair(F.col("set_id"), F.col("set_id_2"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     """(doc_id, n_shingles, component_id, version, kept) for each row of ``docs``.
 
@@ -270,7 +302,7 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
 
     boundary = subset_boundary(sketch)
     emit = _postings(sketch, boundary, list_rows)
-    schema = "key long, share int, set_id long, size int, single boolean"
+    schema = "key long, share int, set_id long, size int, reach int"
     lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "set_id")
     lists = stored(lists.mapInArrow(_shared, schema).drop("share"))
 
@@ -281,27 +313,19 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     sets = stored(texts.mapInArrow(_profiled, "set_id long, size int, profile binary, shingles binary"))
 
     fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     placed, links = lists.withColumn("component", F.col("set_id")), None
     for turn in range(STAR_ROUNDS):
         member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "size", "component")
         ends = placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
         ends = ends.select("key", F.explode(F.array("low", "high")).alias("end"))
         stars = placed.join(ends, "key").where((F.col("component") != F.col("end.component")) & fits(F.col("size"), F.col("end.size")))
-        found = _links(stored(stars.select(*pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
+        found = _links(stored(stars.select(*_pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
         links = found if links is None else links.unionByName(found)
         placed = placed.drop("component").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
         placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")))
         apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         placed = placed.join(apart.select("key"), "key")
-    other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("set_id", "size", "component")))
-    rest = placed.join(other, "key").where((F.col("component") < F.col("component_2")) & fits(F.col("size"), F.col("size_2")))
-    rest = rest.select(*pair(F.col("set_id"), F.col("set_id_2")), "single", "size", "size_2")
-    # What two sets share lies in both fronts or behind one of them, so similar
-    # sets have at least this many front shingles in common.
-    rest = rest.groupBy("a", "b").agg(F.count_if("single").alias("shared"), F.min(F.least("size", "size_2")).alias("low"), F.max(F.greatest("size", "size_2")).alias("high"))
-    least = F.ceil((F.col("low") + F.col("high")) * PERCENT / (100 + PERCENT) - 1e-9) - F.ceil(F.col("high") * PERCENT / 100 - 1e-9) + 1
-    more = _links(stored(rest.where((F.col("low") <= boundary) | (F.col("shared") >= least)).select("a", "b")), sets)
+    more = _links(stored(candidates(placed)), sets)
 
     found = components(links.unionByName(more)).withColumnRenamed("id", "set_id")
     groups = owners.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -2,11 +2,14 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm.mixing import MOST, mix_sources
 from marketlake.llm.repeats import WINDOW, remove_repeats
-from marketlake.llm.set_join import near_duplicates
+from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
 
 
 def shingles(text):
@@ -46,6 +49,26 @@ def test_short_texts_link_from_four_shared_shingles_on(spark):
     assert linked(rows)[1] == 0
 
 
+@pytest.mark.parametrize("boundary", [0, 1000])
+def test_candidates_hold_all_similar_pairs_but_no_pages_of_one_template(spark, boundary):
+    random = np.random.default_rng(1)
+    page = lambda i: [f"own{i}_{k}" for k in range(10)] + [f"line{k}" for k in range(44)]
+    base = [f"w{k}" for k in range(90)]
+    near = [base[a : 90 - b] + [f"x{i}_{k}" for k in range(c)] for i, (a, b, c) in enumerate(random.integers(0, 12, (60, 3)).tolist())]
+    texts = pa.array([" ".join(x) for x in [*map(page, range(40)), *near]])
+    sets = {_set_id(x): set(x.tolist()) for _, x in _sets(pa.record_batch({"text": texts}))}
+    pages = {_set_id(x) for _, x in _sets(pa.record_batch({"text": texts[:40]}))}
+    sketch = np.zeros(1 << SKETCH_BITS, np.int32)
+    for x in sets.values():
+        np.add.at(sketch, _slots(np.array(list(x), np.uint64)), 1)
+    lists = pa.Table.from_batches(_postings(sketch, boundary, LIST_ROWS)([pa.record_batch({"text": texts})]))
+    placed = spark.createDataFrame(lists.to_pandas()).withColumn("component", F.col("set_id"))
+    found = {(x.a, x.b) for x in candidates(placed).collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) > 100 and similar <= found
+    assert not any(a in pages for pair in found for a in pair)
+
+
 def test_split_lists_lose_no_link(documents):
     found = near_duplicates(documents, list_rows=1)
     assert sorted(found.select("doc_id", "component_id").collect(), key=str) == sorted(
