@@ -12,6 +12,11 @@ has to be looked up in one block only, and a factor that ends at a block's
 boundary goes on in the next block. Before anything is shuffled, repeats within
 a slice of the input are settled on the spot; a passage that a third of all
 documents share so reaches its block once for each slice.
+
+The windows around such a passage have its anchor too, but differ from document
+to document. A block that would hold very many windows is therefore dissolved:
+each of its windows is a block of its own, so that equal ones still meet, and
+no task has to hold the others.
 """
 
 from collections.abc import Iterator
@@ -27,6 +32,10 @@ from marketlake.llm.words import mix, shared_rows, slices
 
 WINDOW = 50
 ANCHOR = 16
+#: A block expected to hold more windows, some 20 MB of them, is dissolved.
+BLOCK_WINDOWS = 200_000
+#: Blocks are measured on one document in so many; what is found does not depend on it.
+MEASURED = 8
 
 _PASSAGES = "block long, doc_id long, version long, first int, length int, windows binary"
 
@@ -58,8 +67,11 @@ def _repeats_here(windows: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor; or, without windows, settled repeats."""
+def _passages(batches: Iterator[pa.RecordBatch], dissolved: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one anchor; or, without windows, settled repeats.
+
+    Windows whose anchor is in ``dissolved`` (sorted) stand alone.
+    """
     for batch in batches:
         ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
         for part in slices(batch.column("text")):
@@ -70,6 +82,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             windows, anchors, row = part.runs(WINDOW)[at], anchors[at], row[at]
             done = _repeats_here(windows, ids[part.first + row])
+            if len(dissolved):
+                place = np.minimum(np.searchsorted(dissolved, anchors), len(dissolved) - 1)
+                anchors = np.where(dissolved[place] == anchors, mix(windows, 1), anchors)
             new = (row[1:] != row[:-1]) | (done[1:] != done[:-1]) | (~done[1:] & (anchors[1:] != anchors[:-1]))
             starts = np.concatenate([[0], np.flatnonzero(new) + 1])
             lengths = np.diff(np.append(starts, len(at)))
@@ -134,16 +149,28 @@ def _without(texts: pa.Array, firsts: pa.Array, lengths: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def large_blocks(docs: DataFrame, most: int, measured: int) -> np.ndarray:
+    """The anchors, sorted, of the blocks that hold more than about ``most`` windows."""
+    some = docs.where(F.pmod(F.xxhash64("doc_id", "version"), F.lit(measured)) == 0)
+    passages = some.mapInArrow(lambda batches: _passages(batches, np.zeros(0, np.uint64)), _PASSAGES).where("windows is not null")
+    large = passages.groupBy("block").agg(F.sum("length").alias("held")).where(F.col("held") * measured > most)
+    return np.sort(np.array([x["block"] for x in large.select("block").collect()], np.int64).view(np.uint64))
+
+
+def remove_repeats(docs: DataFrame, block_windows: int = BLOCK_WINDOWS, measured: int = MEASURED) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for each row of ``docs`` (doc_id, text).
 
     ``kept`` are the words left, joined by one space; of a null text, none. The
     windows are judged on the input, not on what is left of it. Rows with the
     same doc_id do not repeat each other, and rows without a doc_id neither
-    lose words nor make others lose them. Other columns are ignored.
+    lose words nor make others lose them. Other columns are ignored. Blocks of
+    more than about ``block_windows`` windows, measured on one document in
+    ``measured``, are dissolved.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
-    passages = docs.where("doc_id is not null and text is not null").mapInArrow(_passages, _PASSAGES)
+    named = docs.where("doc_id is not null and text is not null")
+    dissolved = large_blocks(named, block_windows, measured)
+    passages = named.mapInArrow(lambda batches: _passages(batches, dissolved), _PASSAGES)
     blocks = passages.repartition("block").sortWithinPartitions("block", "doc_id")
     factors = blocks.mapInArrow(_factor, "doc_id long, version long, first int, length int")
     spans = factors.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "length")).alias("spans"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm.mixing import MOST, mix_sources
-from marketlake.llm.repeats import WINDOW, remove_repeats
+from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, _passages, large_blocks, remove_repeats
 from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
 
 
@@ -80,7 +80,18 @@ def test_near_duplicates_of_nothing(documents):
     assert near_duplicates(documents.limit(0)).collect() == []
 
 
-def test_repeats_match_a_plain_scan(documents):
+def test_windows_around_a_shared_passage_do_not_fill_one_block(spark):
+    shared = " ".join(f"s{k}" for k in range(60))
+    rows = [(i, " ".join(f"a{i}_{k}" for k in range(40)) + f" {shared} " + " ".join(f"b{i}_{k}" for k in range(40))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    large = large_blocks(docs, 500, 1)
+    assert len(large)
+    held = docs.mapInArrow(lambda batches: _passages(batches, large), _PASSAGES).where("windows is not null").groupBy("block").agg(F.sum("length").alias("n"))
+    assert held.agg(F.max("n")).first()[0] <= 500
+
+
+@pytest.mark.parametrize("block_windows", [0, BLOCK_WINDOWS])
+def test_repeats_match_a_plain_scan(documents, block_windows):
     rows = sorted((tuple(x)[:2] for x in documents.where("doc_id is not null").distinct().collect()))
     seen, want = {}, {}
     for i, text in rows:
@@ -90,7 +101,7 @@ def test_repeats_match_a_plain_scan(documents):
                 covered.update(range(k, k + WINDOW))
         kept = " ".join(x.decode() for k, x in enumerate(words) if k not in covered)
         want[i] = (len(words), len(covered), kept)
-    found = remove_repeats(documents).collect()
+    found = remove_repeats(documents, block_windows, measured=1).collect()
     assert len(found) == documents.count()
     assert {x.doc_id: (x.n_words, x.n_removed, x.kept) for x in found if x.doc_id} == want
 
