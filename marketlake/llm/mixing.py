@@ -23,7 +23,7 @@ WEIGHTS = (1, 2, 3)
 #: Newton steps between two tables written; and how near the target is near enough.
 STEPS = 4
 TOLERANCE = 1e-5
-#: Copies are dealt out in streams of about this many documents.
+#: A source's copies are dealt out in streams of about this many documents.
 STREAM_ROWS = 50_000
 #: How often a stream's copies are mended after rounding; each time at least halves what is missing.
 MENDS = 3
@@ -117,8 +117,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     targets = source_targets(counts.groupBy("key").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size")))
     tilts = _tilts(counts, targets)
 
-    streams = 1 + sizes.count() // STREAM_ROWS
-    stream = F.pmod(F.xxhash64("doc_id", "version"), F.lit(streams))
+    # By the source's own documents: the streams of a small source would be too short to mend.
+    streams = counts.groupBy("key").agg((1 + F.floor(F.sum("rows") / STREAM_ROWS)).alias("streams"))
+    tilts = stored(tilts.join(streams, "key"))  # known to be small, so that no join deals a source to one task
+    stream = F.pmod(F.xxhash64("doc_id", "version"), F.col("streams"))
     rate = _rate(F.coalesce(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(0.0)))
     rate = F.when(F.col("target") >= F.col("source_size") * MOST, F.lit(float(MOST))).otherwise(rate)
     placed = sizes.join(tilts, "key").withColumns({"stream": stream, "rate": rate})

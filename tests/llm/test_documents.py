@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.llm import mixing
 from marketlake.llm.mixing import MOST, mix_sources
 from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, _passages, large_blocks, remove_repeats
 from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
@@ -122,6 +123,18 @@ def test_mix_meets_its_targets(spark):
     assert sorted(rows) == sorted(again)
 
 
+def test_small_sources_among_many_documents_meet_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STREAM_ROWS", 200)
+    docs = spark.range(5000).select(
+        F.col("id").alias("doc_id"), F.expr("repeat('word ', cast(5 + id * 7 % 97 as int))").alias("text"), F.expr("string(id % 50)").alias("source")
+    )
+    taken = {}
+    for x in mix_sources(docs).collect():
+        words, _ = taken.get(x.doc_id % 50, (0, 0))
+        taken[x.doc_id % 50] = words + x.size * x.copies, x.target
+    assert max(abs(words / target - 1) for words, target in taken.values()) < 0.01
+
+
 def test_mix_of_odd_rows(documents):
     rows = mix_sources(documents.withColumn("source", F.lit(None).cast("string"))).collect()
     assert len(rows) == documents.count()
