@@ -29,6 +29,8 @@ WINDOW, STEP = 96, 48
 HIDDEN = 12
 #: Texts whose lines the labelled examples are set into, at most.
 SAMPLE = 400
+#: Characters taken from each of them, at most.
+EXCERPT = 20_000
 
 Span = tuple[str, int, int]
 
@@ -236,7 +238,7 @@ def examples(texts: list[str], count: int, seed: int, width: int = WINDOW) -> tu
 def fit(texts: list[str], steps: int = 300, batch: int = 48, width: int = 64) -> Tagger:
     """A tagger trained on values set into ``texts``; the same for the same texts."""
     # Lines with digits of their own may hold personal data that nobody has labelled.
-    texts = [line for x in texts for line in re.findall(r"[^0-9@]{100,400}", x[:20_000])]
+    texts = [line for x in texts for line in re.findall(r"[^0-9@]{100,400}", x)]
     tagger = Tagger.new()
     weights = tagger.weights()
     means, squares = [np.zeros_like(x) for x in weights], [np.zeros_like(x) for x in weights]
@@ -250,11 +252,20 @@ def fit(texts: list[str], steps: int = 300, batch: int = 48, width: int = 64) ->
     return tagger
 
 
-def fit_on(docs: DataFrame, sample: int = SAMPLE) -> Tagger:
-    """Trains on lines of at most ``sample`` texts of ``docs`` (doc_id, text),
-    picked by a hash of the id; what is to be found comes from ``examples``."""
-    picked = docs.where("text is not null").select(F.xxhash64("doc_id").alias("h"), F.xxhash64("text").alias("v"), F.substring("text", 1, 20_000).alias("text"))
-    return fit([x["text"] for x in picked.orderBy("h", "v").limit(sample).collect()])
+def excerpts(docs: DataFrame, sample: int, length: int) -> list[str]:
+    """At most ``sample`` texts of ``docs``, picked by a hash of the id; of a text
+    with more than ``length`` characters, so many from a place picked by its hash."""
+    spare = F.greatest(F.length("text") - length, F.lit(0))
+    start = 1 + F.pmod(F.xxhash64("text"), spare + 1).cast("int")
+    picked = docs.where("text is not null").select(F.xxhash64("doc_id").alias("h"), F.xxhash64("text").alias("v"), F.substring("text", start, F.lit(length)).alias("text"))
+    return [x["text"] for x in picked.orderBy("h", "v").limit(sample).collect()]
+
+
+def fit_on(docs: DataFrame, sample: int = SAMPLE, length: int = EXCERPT) -> Tagger:
+    """Trains on lines of at most ``sample`` texts of ``docs`` (doc_id, text), from
+    anywhere in them but at most ``length`` characters of each; what is to be
+    found comes from ``examples``."""
+    return fit(excerpts(docs, sample, length))
 
 
 _EDGE = " \n\t.,:;/'\"=-_"

@@ -83,6 +83,14 @@ def test_line_model_tells_held_out_texts_apart():
     assert line_quality.fit([], []).quality(pa.array(["a"])).tolist() == [0.5]
 
 
+def test_training_lines_come_from_anywhere_in_a_text(spark):
+    texts = [f"{i} " + "early " * 100 + "late " * 300 for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, "short"), (21, None)], "doc_id long, text string")
+    found = personal_data.excerpts(docs, 100, 500)
+    assert len(found) == 21 and "short" in found and {len(x) for x in found} == {5, 500}
+    assert any("early" not in x for x in found) and all(any(x in text for text in [*texts, "short"]) for x in found)
+
+
 def test_personal_data_in_usual_and_unusual_forms():
     # All values are made up for the test.
     random = np.random.default_rng(2)
