@@ -6,17 +6,19 @@ Vocabulary files are looked for in the folder that TOKENIZER_DIR names.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import line_quality, personal_data, pieces, token_files
+from marketlake.llm import byte_pairs, line_quality, manifest, personal_data, pieces, token_files
 from marketlake.llm.graph import prepare
 from marketlake.llm.lattice import near_vectors
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.repeats import remove_repeats
 from marketlake.llm.set_join import near_duplicates
 from marketlake.llm.topk import top_matches
+from marketlake.llm.whitening import whiten
 from marketlake.session import new_run_folder
 
 
@@ -103,3 +105,44 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = _read(spark, tables, "embeddings")
     return top_matches(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def proved_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place under the root digest of the whole table, and a
+    check of it.
+
+    For the check a third of the documents, by id, are read with their capitals
+    A to Z in lower case. ``verified`` must be false for those with such
+    capitals and true for all others.
+    """
+    docs = _read(spark, tables, "documents")
+    leaf = lambda text: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    picked = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(picked, leaf(altered)).alias("altered"))
+    proved = manifest.prove(leaves, group="lang", order="doc_id")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("proof.sides"))
+    rows = proved.select("doc_id", "leaf", "proof.subroot", "proof.root", manifest.siblings_digest(F.col("proof.sides")).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the leading 32 components, one row for each."""
+    white = whiten(_read(spark, tables, "embeddings").select("vec_id", "embedding"))
+    rows = white.select("vec_id", "white", F.posexplode("white.whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "white.n", "white.deviation", "whitened",
+        F.col("white.explained")[F.col("at")].alias("explained"), "white.identity_error",
+    )
+
+
+def encoded_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document encoded by byte pairs and decoded again, as digests."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    ids = _read(spark, tables, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
