@@ -21,6 +21,7 @@ others may know characters of the newest Unicode versions or not.
 
 import base64
 import re
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -33,7 +34,7 @@ from pyspark.sql.types import BinaryType
 
 #: The split pattern of the 50,000-token vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, and pairs of tokens, that a task remembers before it starts afresh.
+#: Words, cuts and pairs of tokens that a task remembers before it starts afresh.
 REMEMBERED = 500_000
 REMEMBERED_PAIRS = 1_000_000
 #: A cut always begins with a space that comes before a character other than white space.
@@ -77,6 +78,7 @@ class BytePairs:
         self.shorter = {rank: self._prefix(self.tokens[rank]) for rank in self.parts}
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.joined = _Remembered(self._stand_together, REMEMBERED_PAIRS)
+        self.cuts = _Remembered(self._cut, REMEMBERED)
         self.words = _Remembered(self._word, REMEMBERED)
 
     def _merged(self, data: bytes, below: int) -> list[int]:
@@ -138,8 +140,12 @@ class BytePairs:
                 ids.append(token)
                 at, token = end, longest[end]
 
+    def _cut(self, cut: str) -> bytes:
+        ids = self.encode_cut(cut.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _word(self, word: str) -> bytes:
-        return np.array([x for cut in self.find(word) for x in self.encode_cut(cut.encode())], "<u4").tobytes()
+        return b"".join(map(self.cuts.__getitem__, self.find(word)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text; words, with their space, are encoded once and remembered."""
