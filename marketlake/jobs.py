@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import config
 from .operators import correlation, filters, fx, merge, quality, series, staging
-from .plans import layers, loads, marts, monitoring, reports
+from .plans import history, layers, loads, marts, monitoring, reports
 from .session import new_run_folder, run_database
 from .streaming import ingest
 from .sources import landed
@@ -292,6 +292,13 @@ def usd_daily_performance(spark, tables_dir):
     return marts.usd_daily_performance(_daily(t), t.instruments, _staged_rates(t))
 
 
+def market_index(spark, tables_dir):
+    """Daily equal-weighted USD index per quote currency, and of the benchmark alone."""
+    t = _tables(spark, tables_dir)
+    closes = marts.usd_close_all_currencies(_daily(t), t.instruments, _staged_rates(t))
+    return marts.market_index(closes, correlation.benchmark_tickers(t.watchlist))
+
+
 def currency_impact_summary(spark, tables_dir):
     """Per ticker: 30-day return in native currency and in USD, and the currency's share."""
     t = _tables(spark, tables_dir)
@@ -410,6 +417,27 @@ def incremental_rate_ingest(spark, tables_dir):
     return run.rates
 
 
+# -- history put right -------------------------------------------------------------
+def readjust_price_history(spark, tables_dir):
+    """The stored prices on the vendor's latest split and dividend adjustment, as a table of their own."""
+    t = _tables(spark, tables_dir)
+    adjusted = history.readjust_price_history(t.price_history, _normalized(t))
+    return _warehouse(spark, tables_dir).write_mart("adjusted_price_history", adjusted, **history.HISTORY_LAYOUT)
+
+
+def restate_price_history(spark, tables_dir):
+    """Every bar's latest delivered values, as a table beside the raw prices."""
+    t = _tables(spark, tables_dir)
+    restated = history.restate_price_history(t.price_history, _normalized(t))
+    return _warehouse(spark, tables_dir).write_mart("restated_price_history", restated, **history.HISTORY_LAYOUT)
+
+
+def history_gaps(spark, tables_dir):
+    """Runs of trading days missing in the stored history, and how many of them have landed."""
+    t = _tables(spark, tables_dir)
+    return history.history_gaps(t.price_history, _normalized(t))
+
+
 # -- layers, checks, runs ------------------------------------------------------------
 def materialize_layers(spark, tables_dir):
     """Build staging views and replace the marts; returns one row per model with its count."""
@@ -499,6 +527,12 @@ def usd_return_attribution(spark, tables_dir):
     return monitoring.usd_return_attribution(daily, marts.usd_daily_performance(daily, t.instruments, _staged_rates(t)))
 
 
+def ingestion_health(spark, tables_dir):
+    """Per source and day: loads, rows inserted, errors, and the share of landed input refused."""
+    t = _tables(spark, tables_dir)
+    return monitoring.ingestion_health(t.ingestion_log, t.landed_bars, t.landed_fx, t.instruments)
+
+
 # -- layer scans and the audit log ----------------------------------------------------
 def scan_layer_table(spark, tables_dir):
     """The raw price table as a layer scan: stored snapshot plus appended loads."""

@@ -236,3 +236,26 @@ def currency_impact_summary(summary: DataFrame, usd_daily: DataFrame, instrument
         "fx_effect_pct",
         round_half_away(F.col("return_30d_usd_pct") - F.col("return_30d_pct"), SUMMARY_RETURN_PLACES),
     )
+
+
+def market_index(usd_closes: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Equal-weighted daily index in USD of each quote currency's tickers, and of
+    the ``benchmark`` ticker alone.
+
+    ``usd_closes`` is the output of ``usd_close_all_currencies``. Days on which a
+    ticker has no positive, finite USD price are left out, so its next step spans
+    them. A day's ``mean_step`` is the mean of its tickers' price ratios, and
+    ``index_level`` multiplies them up from 100. Nothing is rounded. The last
+    window runs over one row per market and day.
+    """
+    price = F.when(F.col("currency") == BASE_CURRENCY, F.col("close_price")).otherwise(F.try_divide("close_price", "fx_rate"))
+    priced = usd_closes.withColumn("price", price).where((F.col("price") > 0) & (F.col("price") < float("inf")))
+    previous = F.lag("price").over(Window.partitionBy("ticker").orderBy("price_date"))
+    steps = priced.withColumn("step", F.col("price") / previous).where(F.col("step").isNotNull())
+    marked = steps.join(benchmark.select("ticker").distinct().withColumn("is_benchmark", F.lit(True)), "ticker", "left")
+    markets = F.explode(F.when(F.col("is_benchmark"), F.array("currency", F.lit("benchmark"))).otherwise(F.array("currency")))
+    days = marked.select(markets.alias("market"), "price_date", "step").groupBy("market", "price_date").agg(
+        F.count("step").alias("members"), F.avg("step").alias("mean_step")
+    )
+    level = F.product("mean_step").over(Window.partitionBy("market").orderBy("price_date"))
+    return days.withColumn("index_level", level * 100)

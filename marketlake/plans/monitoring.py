@@ -1,13 +1,15 @@
 """Monitoring of loads and conversions: how stale the rates behind USD
 closes are, how much late deliveries backfill, which vendor revisions the
-insert-only merge leaves out, and how much of a USD return is currency."""
+insert-only merge leaves out, how much of a USD return is currency, and how the
+loads of each day went."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import BASE_CURRENCY
-from ..functions import round_half_away
+from ..config import BASE_CURRENCY, TRACKED_CURRENCIES
+from ..functions import local_date, round_half_away
 from ..operators import merge
+from ..sources import landed
 
 STALE_AFTER_DAYS = 3
 
@@ -88,3 +90,35 @@ def usd_return_attribution(daily: DataFrame, usd_daily: DataFrame) -> DataFrame:
         "usd_return_pct",
         round_half_away(currency_part, 4).alias("currency_return_pct"),
     )
+
+
+def ingestion_health(
+    log: DataFrame, landed_bars: DataFrame, landed_fx: DataFrame, instruments: DataFrame, currencies=TRACKED_CURRENCIES
+) -> DataFrame:
+    """Per source and UTC day: the loads run and what they inserted, beside the
+    input that landed and the share of it that was refused.
+
+    Input that no load picked up shows 0 loads, and days without input have no
+    share. Bars are refused if their ticker is not tracked or the raw table would
+    not take them; since that depends on ticker and date only, bars are counted by
+    ticker and day before they meet the instruments.
+    """
+    loads = log.groupBy("source", F.col("started_at").cast("date").alias("day")).agg(
+        F.count("*").alias("loads"), F.count_if(F.col("status") == "error").alias("errors"), F.sum("records_loaded").alias("rows_inserted")
+    )
+    utc_day = lambda at: local_date(F.col(at), F.lit("UTC")).alias("day")
+    dated = local_date(F.col("ts"), F.col("exchange_tz")).isNotNull().alias("dated")
+    bars = landed_bars.groupBy("ticker", utc_day("landed_at"), dated).agg(F.count("*").alias("rows"))
+    named = instruments.select("ticker", "ticker_name", F.lit(True).alias("tracked"))
+    bars = bars.join(named, "ticker", "left").withColumn("date", F.when(F.col("dated"), F.col("day")))
+    refused = F.col("tracked").isNull() | (F.size(merge.broken_rules()) > 0)
+    prices = bars.select(F.lit("prices").alias("source"), "day", "rows", refused.alias("refused"))
+    payloads = landed.parse_payloads(landed_fx, currencies)
+    fx = payloads.select(F.lit("fx").alias("source"), utc_day("fetched_at"), F.lit(1).cast("long").alias("rows"), (F.col("_status") != "ok").alias("refused"))
+    rejected = F.sum(F.when(F.col("refused"), F.col("rows")).otherwise(0))
+    arrived = prices.unionByName(fx).groupBy("source", "day").agg(F.sum("rows").alias("input_rows"), rejected.alias("rejected_rows"))
+    counts = ("loads", "errors", "rows_inserted", "input_rows", "rejected_rows")
+    both = loads.unionByName(arrived, allowMissingColumns=True).groupBy("source", "day")
+    return both.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(x) for x in counts]).withColumn(
+        "rejected_share", F.try_divide("rejected_rows", "input_rows")
+    )

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the load and conversion monitoring queries."""
 
 from ..operators.merge_sql import PRICE_MERGE
-from ..sources.landed_sql import NORMALIZED
+from ..sources.landed_sql import NORMALIZED, PAYLOADS
 from .marts_sql import USD_CLOSES, USD_DAILY
 
 
@@ -10,6 +10,25 @@ def _q(ctes: str, select: str) -> str:
 
 
 REFERENCE_SQL = {
+    "ingestion_health": _q(
+        NORMALIZED + "," + PAYLOADS + """,
+input AS (
+    SELECT 'prices' AS source, CAST(b.landed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+           i.ticker IS NULL OR length(i.ticker) > 20 OR length(coalesce(i.ticker_name, '')) > 100 AS refused
+    FROM landed_bars b LEFT JOIN instruments i ON b.ticker = i.ticker
+    UNION ALL
+    SELECT 'fx', CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), status <> 'ok' FROM checked
+),
+arrived AS (SELECT source, day, count(*) AS input_rows, count(*) FILTER (WHERE refused) AS rejected_rows FROM input GROUP BY source, day),
+runs AS (
+    SELECT source, CAST(started_at AS DATE) AS day, count(*) AS loads, count(*) FILTER (WHERE status = 'error') AS errors,
+           CAST(sum(records_loaded) AS BIGINT) AS rows_inserted
+    FROM ingestion_log GROUP BY source, day
+)""",
+        """SELECT source, day, coalesce(loads, 0) AS loads, coalesce(errors, 0) AS errors, coalesce(rows_inserted, 0) AS rows_inserted,
+       coalesce(input_rows, 0) AS input_rows, coalesce(rejected_rows, 0) AS rejected_rows, rejected_rows / input_rows AS rejected_share
+FROM runs FULL JOIN arrived USING (source, day)""",
+    ),
     "usd_return_attribution": _q(
         USD_DAILY + """,
 native AS (SELECT *, lag(price_date) OVER (PARTITION BY ticker ORDER BY price_date) AS since FROM mart_daily_performance),

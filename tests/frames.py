@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ("instruments", "landed_bars", "landed_fx", "price_history", "exchange_rates", "watchlist")
+TABLE_NAMES = ("instruments", "landed_bars", "landed_fx", "price_history", "exchange_rates", "ingestion_log", "watchlist")
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
