@@ -3,12 +3,16 @@
     python -m marketlake.cli nightly --tables DIR --warehouse DIR [--as-of 2024-12-31]
     python -m marketlake.cli load    --tables DIR --warehouse DIR [--as-of ...] [--backfill]
     python -m marketlake.cli build   --tables DIR --warehouse DIR
+    python -m marketlake.cli publish --tables DIR --warehouse DIR [--as-of ...]
+    python -m marketlake.cli compact --tables DIR --warehouse DIR
     python -m marketlake.cli check   --tables DIR --warehouse DIR
     python -m marketlake.cli report  --tables DIR --warehouse DIR --name market_overview [--as-of ...]
 
 ``--tables`` holds the stored snapshots and landed deliveries; the warehouse
 (on shared storage) receives appended loads, mart tables and the audit log.
-``nightly`` and ``check`` exit with status 1 when any data check fails.
+``nightly`` and ``check`` exit with status 1 when any data check fails, and
+``load`` when a source could not load. ``publish`` is a ``build`` that also writes
+every dashboard report; ``compact`` rewrites the raw tables into few files.
 ``check`` and ``report`` read the marts as ``nightly`` or ``build`` last published them.
 """
 
@@ -20,25 +24,15 @@ from pyspark.sql import SparkSession
 
 from . import config
 from .functions.labels import with_report_labels
-from .operators import quality, staging
-from .plans import layers, loads, reports
+from .operators import quality
+from .plans import layers, loads
+from .plans.publishing import REPORTS, publish_reports
 from .sources.tables import TableFolder
 from .sources.warehouse import Warehouse
 
-# Each takes (warehouse, tables, run date).
-REPORTS = {
-    "market_overview": lambda wh, t, day: reports.market_overview(wh.mart("mart_executive_summary")),
-    "return_ranking": lambda wh, t, day: reports.return_ranking(wh.mart("mart_executive_summary")),
-    "volatility_ranking": lambda wh, t, day: reports.volatility_ranking(wh.mart("mart_executive_summary")),
-    "indexed_performance": lambda wh, t, day: reports.indexed_performance(wh.mart("mart_daily_performance"), t.watchlist, as_of=day),
-    "benchmark_correlation": lambda wh, t, day: reports.benchmark_correlation(wh.mart("mart_daily_performance"), t.watchlist, as_of=day),
-    "fx_trend": lambda wh, t, day: reports.fx_trend(staging.stg_exchange_rates(wh.raw("exchange_rates")), as_of=day),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="marketlake")
-    p.add_argument("command", choices=["nightly", "load", "build", "check", "report"])
+    p.add_argument("command", choices=["nightly", "load", "build", "publish", "compact", "check", "report"])
     p.add_argument("--tables", required=True, help="folder of stored and landed tables")
     p.add_argument("--warehouse", required=True, help="shared folder for raw loads, marts and logs")
     p.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).date().isoformat(), help="run date (YYYY-MM-DD), by default today in UTC")
@@ -63,13 +57,21 @@ def main(argv=None) -> int:
         return 0 if run.passed else 1
     if args.command == "load":
         lookback = config.BACKFILL_LOOKBACK_DAYS if args.backfill else config.DAILY_LOOKBACK_DAYS
-        loads.audited_load(wh, t.landed_bars, t.landed_fx, t.instruments, as_of, now, lookback).show(truncate=False)
+        log = loads.audited_load(wh, t.landed_bars, t.landed_fx, t.instruments, as_of, now, lookback)
+        log.show(truncate=False)
+        return 0 if log.where("status = 'error'").isEmpty() else 1
+    if args.command in ("build", "publish"):
+        built = layers.materialize_layers(wh, t.instruments, now)
+        built.summary.show(truncate=False)
+        if args.command == "publish":
+            publish_reports(wh, built.models, t.watchlist, as_of).groupBy("report").count().show(truncate=False)
         return 0
-    if args.command == "build":
-        layers.materialize_layers(wh, t.instruments, now).summary.show(truncate=False)
+    if args.command == "compact":
+        for name in ("price_history", "exchange_rates"):
+            wh.compact(name).show(1000, truncate=False)
         return 0
     if args.command == "report":
-        with_report_labels(REPORTS[args.name](wh, t, as_of)).show(args.rows, truncate=False)
+        with_report_labels(REPORTS[args.name](layers.published_models(wh), t.watchlist, as_of)).show(args.rows, truncate=False)
         return 0
     report = quality.quality_report(layers.published_models(wh))
     report.show(30, truncate=False)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import config
 from .operators import correlation, filters, fx, merge, quality, series, staging
-from .plans import history, layers, loads, marts, monitoring, reports
+from .plans import history, layers, loads, marts, monitoring, publishing, reports
 from .session import new_run_folder, run_database
 from .streaming import ingest
 from .sources import landed
@@ -438,6 +438,15 @@ def history_gaps(spark, tables_dir):
     return history.history_gaps(t.price_history, _normalized(t))
 
 
+def compact_raw_tables(spark, tables_dir):
+    """Merge everything that has landed, then rewrite both raw tables into few files a month."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    loads.merge_price_history(wh, landed.first_bars(t.landed_bars, t.instruments), config.DEFAULT_NOW)
+    loads.merge_exchange_rates(wh, landed.parse_fx_payloads(t.landed_fx), config.DEFAULT_NOW)
+    return wh.compact("price_history").unionByName(wh.compact("exchange_rates"))
+
+
 # -- layers, checks, runs ------------------------------------------------------------
 def materialize_layers(spark, tables_dir):
     """Build staging views and replace the marts; returns one row per model with its count."""
@@ -446,6 +455,14 @@ def materialize_layers(spark, tables_dir):
     return layers.materialize_layers(wh, t.instruments, config.DEFAULT_NOW).summary
 
 
+def published_reports(spark, tables_dir):
+    """Build the layers once and write every dashboard report from them; returns all their numbers."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    built = layers.materialize_layers(wh, t.instruments, config.DEFAULT_NOW)
+    return publishing.publish_reports(wh, built.models, t.watchlist)
+
+
 def _built_models(t: TableFolder) -> dict:
     staged = _staged_prices(t)
     daily = marts.mart_daily_performance(staged)

@@ -103,3 +103,21 @@ ORDER BY rate_date, currency, usd_rate""",
 ORDER BY correlation_vs_benchmark DESC NULLS LAST, asset ASC NULLS LAST""",
     ),
 }
+
+# Every number of each report, with the report's header: (asset, ticker, date, {column: header}).
+_NUMBERS = {
+    "market_overview": ("asset", "ticker", "as_of", {
+        "latest_price": "Latest Price", "return_1d_pct": "1D Return %", "return_7d_pct": "7D Return %",
+        "return_30d_pct": "30D Return %", "volatility_30d": "30D Volatility"}),
+    "indexed_performance": ("asset", "NULL", "price_date", {"indexed_price": "Indexed Price (Base=100)"}),
+    "fx_trend": ("currency", "NULL", "rate_date", {"usd_rate": "USD Rate"}),
+    "volatility_ranking": ("asset", "NULL", "as_of", {"volatility_30d": "30D Volatility (Daily Return Std Dev)"}),
+    "benchmark_correlation": ("asset", "NULL", "NULL", {"correlation_vs_benchmark": "Correlation vs Benchmark"}),
+    "return_ranking": ("asset", "ticker", "NULL", {"return_30d_pct": "30D Return %"}),
+}
+REFERENCE_SQL["published_reports"] = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, {asset} AS asset, {ticker} AS ticker, CAST({date} AS DATE) AS date, '{header}' AS measure, {column} AS value\n"
+    f"FROM ({REFERENCE_SQL[name]})"
+    for name, (asset, ticker, date, numbers) in _NUMBERS.items()
+    for column, header in numbers.items()
+)

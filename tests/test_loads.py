@@ -257,7 +257,7 @@ def test_rates_that_are_not_an_object(spark):
 def test_one_writer_at_a_time(spark, scratch):
     import pytest
 
-    from marketlake.sources.warehouse import ConcurrentWriteError
+    from marketlake.sources.turns import ConcurrentWriteError
 
     wh = Warehouse(spark, scratch)
     wh.ensure_raw_tables()
