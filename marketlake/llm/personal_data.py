@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from marketlake.llm.graph import stored
+
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 96, 48
 HIDDEN = 12
@@ -254,11 +256,15 @@ def fit(texts: list[str], steps: int = 300, batch: int = 48, width: int = 64) ->
 
 def excerpts(docs: DataFrame, sample: int, length: int) -> list[str]:
     """At most ``sample`` texts of ``docs``, picked by a hash of the id; of a text
-    with more than ``length`` characters, so many from a place picked by its hash."""
-    spare = F.greatest(F.length("text") - length, F.lit(0))
-    start = 1 + F.pmod(F.xxhash64("text"), spare + 1).cast("int")
-    picked = docs.where("text is not null").select(F.xxhash64("doc_id").alias("h"), F.xxhash64("text").alias("v"), F.substring("text", start, F.lit(length)).alias("text"))
-    return [x["text"] for x in picked.orderBy("h", "v").limit(sample).collect()]
+    with more than ``length`` characters, so many from a place picked by its hash.
+
+    The texts are picked by their hashes first, so that no others are moved.
+    """
+    named = docs.where("text is not null").select(F.xxhash64("doc_id").alias("h"), F.xxhash64("text").alias("v"), "text")
+    picked = stored(named.select("h", "v").orderBy("h", "v").limit(sample).distinct())
+    start = 1 + F.pmod(F.col("v"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int")
+    found = named.join(F.broadcast(picked), ["h", "v"]).select("h", "v", F.substring("text", start, F.lit(length)).alias("text"))
+    return [x["text"] for x in sorted(found.groupBy("h", "v").agg(F.min("text").alias("text")).collect())]
 
 
 def fit_on(docs: DataFrame, sample: int = SAMPLE, length: int = EXCERPT) -> Tagger:

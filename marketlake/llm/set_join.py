@@ -13,14 +13,15 @@ the few shingles at its front: two similar sets must share some of them.
 The boundary is the largest size at which the pairs cost less than the lists
 they spare (``subset_boundary``); small sets close to it enter both.
 
-Sets that share a list are compared with two of its members, a few times over.
-So a group of thousands of near copies costs about as many comparisons as it has
-members. Whatever this has not brought together is joined within the lists, but
-only with sets of the sizes that its place in the list allows: the further back
-in a set's order its first common shingle stands, the less can follow, and the
-smaller a similar set must be (``reach``). Pages that share a template but are
-not similar so never meet under the template's shingles, and still no link
-between two groups is missed.
+Sets that share a list are first compared with two of its members. One is the set
+with the least shingles of its own, such as the page that all others were copied
+from, so a group of thousands of near copies costs about as many comparisons as
+it has members. This is repeated while it finds links and the lists still hold many
+pairs. Whatever it has not brought together is joined within the lists, but only with sets of the
+sizes that its place in the list allows: the further back in a set's order its
+first common shingle stands, the less can follow, and the smaller a similar set
+must be (``reach``). Pages that share a template but are not similar so never meet
+under the template's shingles, and still no link between two groups is missed.
 """
 
 import zlib
@@ -41,8 +42,10 @@ PERCENT = 80
 #: Counters of the shingle frequency sketch: 16 MB in all, at any input size.
 SKETCH_BITS = 22
 SKETCH_PARTS = 16
-#: Times that each list is compared with two of its sets before all else is.
+#: Times that each list is compared with two of its sets before all else is, at
+#: most, and the pairs for each row of the lists up to which all else can follow.
 STAR_ROUNDS = 3
+PAIRS_PER_ROW = 8
 #: A list expected to be longer than this is dealt to several tasks.
 LIST_ROWS = 200_000
 #: Keys that are broadcast at most, some 20 MB; more of them are joined by a shuffle.
@@ -144,43 +147,49 @@ def _reach(size: int, common: np.ndarray) -> np.ndarray:
     return (100 + PERCENT) * common // PERCENT - size
 
 
-def _front(shingles: np.ndarray, sketch: np.ndarray, extra: int) -> np.ndarray:
-    order = np.lexsort((shingles, sketch[_slots(shingles)]))
+def _levels(sketch: np.ndarray) -> np.ndarray:
+    """The sketch in a quarter of its size: six steps for each doubling."""
+    return np.rint(6 * np.log2(1.0 + sketch)).astype(np.uint8)
+
+
+def _front(shingles: np.ndarray, levels: np.ndarray, extra: int) -> np.ndarray:
+    order = np.lexsort((shingles, levels[_slots(shingles)]))
     return shingles[order[: len(shingles) - _least_overlap(len(shingles)) + extra]]
 
 
 def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
     """The keys under which each set meets the sets similar to it."""
-    usual = int(np.median(sketch))
+    usual, levels = int(np.median(sketch)), _levels(sketch)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            keys, owners, sizes, reaches = [], [], [], []
+            keys, reaches, owners = [], [], []
             for _, shingles in _sets(batch):
                 size, set_id = len(shingles), _set_id(shingles)
                 if not _similar(size, size, size + 1) or set_id in seen:
                     continue  # only equal sets are similar to so small a set
                 seen.add(set_id)
+                count, front = len(keys), _front(shingles, levels, 2)
+                common = int(levels[_slots(front)].sum()) * 100 // len(front)
                 if size <= boundary:
-                    front = _front(shingles, sketch, 2)
                     i, j = np.triu_indices(len(front), 1)
                     keys.append(mix(front[i] + mix(front[j], 2), 3))
                     reaches.append(_reach(size, size - j + 1))  # both, and all behind the second
                 if 100 * size > PERCENT * boundary:
-                    keys.append(_front(shingles, sketch, 1))
+                    keys.append(_front(shingles, levels, 1))
                     reaches.append(_reach(size, size - np.arange(len(keys[-1]))))
-                owners += [set_id] * (len(keys) - len(owners))
-                sizes += [size] * (len(keys) - len(sizes))
+                owners += [(set_id, size, common)] * sum(map(len, keys[count:]))
             if not keys:
                 continue
-            lengths = [len(x) for x in keys]
-            keys, reaches, owners, sizes = np.concatenate(keys), np.concatenate(reaches), *(np.repeat(x, lengths) for x in (owners, sizes))
-            shares = np.maximum(1, -(-(sketch[_slots(keys)] - usual) // list_rows))
+            keys, reaches, (owners, sizes, common) = np.concatenate(keys), np.concatenate(reaches), np.array(owners, np.int64).T
+            lengths = 2 ** (levels[_slots(keys)] / 6)
+            shares = np.maximum(1, np.ceil((lengths - usual) / list_rows)).astype(np.int64)
             share = np.where(shares > 1, 1 + owners % shares, 0)
+            whole = lambda x: pa.array(x.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(share.astype(np.int32)), pa.array(owners), pa.array(sizes.astype(np.int32)), pa.array(reaches.astype(np.int32))],
-                ["key", "share", "set_id", "size", "reach"],
+                [pa.array(keys.view(np.int64)), whole(share), pa.array(owners), whole(sizes), whole(reaches), whole(common)],
+                ["key", "share", "set_id", "size", "reach", "common"],
             )
 
     return emit
@@ -270,18 +279,16 @@ def candidates(placed: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets in different components that may be similar.
 
     ``placed`` has key, set_id, size, reach and component. Similar sets are
-    within each other's reach under the first key they share. Each list is cut
-    into bands of set size, the finer the longer it is, and a set goes to the
-    bands within its reach only, so that sets out of reach don't meet at all.
+    within each other's reach under the first key they share, so the smaller of
+    the two reaches its own size at least. Only such sets are held against a
+    list; those further back in it than that never meet each other, as in a list
+    of pages that share a template and differ in all else.
     """
-    lists = placed.groupBy("key").agg(F.greatest(F.lit(1), F.floor(2 * F.max("size") / F.count("*"))).cast("int").alias("width"))
-    band = lambda size: F.floor(size / F.col("width")).cast("int")
-    least = F.ceil(F.col("size") * PERCENT / 100 - 1e-9)
-    banded = placed.join(lists, "key").withColumn("own", band(F.col("size"))).withColumn("other", F.explode(F.sequence(band(least), band(F.col("reach")))))
-    banded = banded.select("key", "own", "other", "set_id", "size", "reach", "component")
-    facing = banded.toDF("key", "other", "own", *(f"{c}_2" for c in ("set_id", "size", "reach", "component")))
-    near = (F.col("size") <= F.col("reach_2")) & (F.col("size_2") <= F.col("reach"))
-    met = banded.join(facing, ["key", "own", "other"]).where((F.col("component") < F.col("component_2")) & near)
+    columns = ("set_id", "size", "reach", "component")
+    larger = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in columns))
+    fits = (F.col("size_2") <= F.col("reach")) & (F.col("size") <= F.col("reach_2")) & (F.col("component") != F.col("component_2"))
+    ahead = F.struct("size", "set_id") < F.struct("size_2", "set_id_2")
+    met = placed.where("reach >= size").join(larger, "key").where(fits & ahead)
     return met.select(*_pair(F.col("set_id"), F.col("set_id_2"))).distinct()
 
 
@@ -302,7 +309,7 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
 
     boundary = subset_boundary(sketch)
     emit = _postings(sketch, boundary, list_rows)
-    schema = "key long, share int, set_id long, size int, reach int"
+    schema = "key long, share int, set_id long, size int, reach int, common int"
     lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "set_id")
     lists = stored(lists.mapInArrow(_shared, schema).drop("share"))
 
@@ -312,19 +319,27 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     texts = docs.join(_small(wanted), ["doc_id", "version"]).dropDuplicates(["set_id"]).select("set_id", "text")
     sets = stored(texts.mapInArrow(_profiled, "set_id long, size int, profile binary, shingles binary"))
 
-    fits = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-    placed, links = lists.withColumn("component", F.col("set_id")), None
+    placed, links = lists.withColumns({"component": F.col("set_id"), "first_in": F.col("reach") >= F.col("size")}), None
     for turn in range(STAR_ROUNDS):
-        member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "size", "component")
-        ends = placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+        order = F.xxhash64("set_id", F.lit(turn))
+        member = lambda first: F.struct(first.alias("first"), order.alias("order"), "set_id", "size", "reach", "component")
+        high = F.max(member(order if turn else F.col("common").cast("long"))).alias("high")
+        ends = placed.groupBy("key").agg(F.min(member(order)).alias("low"), high, F.max("first_in").alias("first_in")).where("first_in")
         ends = ends.select("key", F.explode(F.array("low", "high")).alias("end"))
-        stars = placed.join(ends, "key").where((F.col("component") != F.col("end.component")) & fits(F.col("size"), F.col("end.size")))
+        near = (F.col("size") <= F.col("end.reach")) & (F.col("end.size") <= F.col("reach"))
+        stars = placed.join(ends, "key").where((F.col("component") != F.col("end.component")) & near)
         found = _links(stored(stars.select(*_pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
         links = found if links is None else links.unionByName(found)
         placed = placed.drop("component").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
         placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")))
-        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = placed.join(apart.select("key"), "key")
+        lists = placed.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count_if("first_in").alias("firsts"), F.count("*").alias("rows")
+        )
+        lists = stored(lists.where("low < high and firsts > 0"))
+        placed = placed.join(lists.select("key"), "key")
+        work = lists.agg(F.sum(F.col("firsts") * F.col("rows")).alias("pairs"), F.sum("rows").alias("rows")).first()
+        if (work["pairs"] or 0) <= PAIRS_PER_ROW * (work["rows"] or 0) or (turn and found.isEmpty()):
+            break
     more = _links(stored(candidates(placed)), sets)
 
     found = components(links.unionByName(more)).withColumnRenamed("id", "set_id")

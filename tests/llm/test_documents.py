@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import mixing
+from marketlake.llm import mixing, set_join
 from marketlake.llm.mixing import MOST, mix_sources
 from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, _passages, large_blocks, remove_repeats
 from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
@@ -70,6 +70,22 @@ def test_candidates_hold_all_similar_pairs_but_no_pages_of_one_template(spark, b
     assert not any(a in pages for pair in found for a in pair)
 
 
+def test_pairs_grow_with_the_rows_of_a_template_and_of_near_copies(spark, monkeypatch):
+    """Twice the pages and twice the copies make about twice the pairs to compare."""
+    compared = []
+    links = set_join._links
+    monkeypatch.setattr(set_join, "_links", lambda pairs, sets: compared.append(pairs.count()) or links(pairs, sets))
+    for rows in (150, 300):
+        page = [" ".join([f"own{i}_{k}" for k in range(10)] + [f"line{k}" for k in range(44)]) for i in range(rows)]
+        copy = [" ".join(f"x{i}" if k == 10 + i % 60 else f"w{k}" for k in range(90)) for i in range(rows)]
+        copy[0] = " ".join(f"w{k}" for k in range(90))
+        compared.append(0)
+        found = near_duplicates(spark.createDataFrame(list(enumerate(page + copy)), "doc_id long, text string")).collect()
+        assert {x.component_id for x in found if x.doc_id >= rows} == {rows} and all(x.kept for x in found if x.doc_id < rows)
+    cut = len(compared) - compared[::-1].index(0) - 1
+    assert sum(compared[:cut]) >= 149 and sum(compared[cut:]) <= 3 * sum(compared[:cut])
+
+
 def test_split_lists_lose_no_link(documents):
     found = near_duplicates(documents, list_rows=1)
     assert sorted(found.select("doc_id", "component_id").collect(), key=str) == sorted(
