@@ -35,7 +35,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
 from marketlake.llm.graph import components, stored
-from marketlake.llm.words import mix, shared_rows, slices
+from marketlake.llm.words import mix, slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -48,6 +48,8 @@ STAR_ROUNDS = 3
 PAIRS_PER_ROW = 8
 #: A list expected to be longer than this is dealt to several tasks.
 LIST_ROWS = 200_000
+#: Rows of lists that a task looks at together.
+BLOCK_ROWS = 50_000
 #: Keys that are broadcast at most, some 20 MB; more of them are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Sets in a list, as far as the choice between pairs and lists goes.
@@ -177,7 +179,7 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
                     keys.append(mix(front[i] + mix(front[j], 2), 3))
                     reaches.append(_reach(size, size - j + 1))  # both, and all behind the second
                 if 100 * size > PERCENT * boundary:
-                    keys.append(_front(shingles, levels, 1))
+                    keys.append(front[: size - _least_overlap(size) + 1])
                     reaches.append(_reach(size, size - np.arange(len(keys[-1]))))
                 owners += [(set_id, size, common)] * sum(map(len, keys[count:]))
             if not keys:
@@ -195,23 +197,41 @@ def _postings(sketch: np.ndarray, boundary: int, list_rows: int):
     return emit
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and set, those whose key another set has too.
+def _may_meet(rows: pa.Table) -> np.ndarray:
+    """Of whole lists, sorted by key, share, size and set, the rows within whose
+    reach another set of their list is.
 
-    Rows of split lists always stay; the rest of their list may be elsewhere.
+    That is so if the next larger set is within a row's reach, or if the row is
+    within the reach of any smaller one. Rows of split lists always stay, as the
+    rest of their list may be elsewhere. Repeats of a set, which equal documents in
+    several tasks cause, go.
     """
-
-    def once() -> Iterator[pa.RecordBatch]:
-        """Without the repeats that equal documents in several tasks cause."""
-        last = (None, None)
-        for batch in batches:
-            key, owner = batch.column("key").to_numpy(), batch.column("set_id").to_numpy()
-            if len(batch):
-                new = np.concatenate([[(key[0], owner[0]) != last], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])
-                last = key[-1], owner[-1]
-                yield batch.filter(pa.array(new))
-
-    yield from shared_rows(once(), "key", lambda rows: rows["share"].to_numpy() > 0)
+    key, share, owner, size, reach = (rows[x].to_numpy().astype(np.int64) for x in ("key", "share", "set_id", "size", "reach"))
+    new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))
+    at = np.flatnonzero(new)
+    key, size, reach = key[at], size[at], np.clip(reach[at], 0, None)
+    same = key[1:] == key[:-1]
+    lists = np.cumsum(np.append(0, ~same)) * (1 + reach.max())
+    furthest = np.maximum.accumulate(reach + lists)
+    keep = np.zeros(len(new), bool)
+    keep[at] = np.append(same & (size[1:] <= reach[:-1]), False) | np.append(False, same & (furthest[:-1] - lists[1:] >= size[1:])) | (share[at] > 0)
+    return keep
+
+
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows for which ``_may_meet`` holds; lists are taken whole."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        key = held["key"].to_numpy()
+        last = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
+        if last >= BLOCK_ROWS:
+            yield from held[:last].filter(pa.array(_may_meet(held[:last]))).combine_chunks().to_batches()
+            held = held[last:]
+    if held is not None and len(held):
+        yield from held.filter(pa.array(_may_meet(held))).combine_chunks().to_batches()
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,8 +330,8 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     boundary = subset_boundary(sketch)
     emit = _postings(sketch, boundary, list_rows)
     schema = "key long, share int, set_id long, size int, reach int, common int"
-    lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "set_id")
-    lists = stored(lists.mapInArrow(_shared, schema).drop("share"))
+    lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "size", "set_id")
+    lists = stored(lists.mapInArrow(_meeting, schema).drop("share"))
 
     own = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
     owners = stored(own)
