@@ -27,6 +27,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
@@ -35,7 +36,7 @@ from pyspark.sql.types import BinaryType
 #: The split pattern of the 50,000-token vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, cuts and pairs of tokens that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 REMEMBERED_PAIRS = 1_000_000
 #: A cut always begins with a space that comes before a character other than white space.
 _WORD_START = re.compile("(?= [^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
@@ -67,6 +68,7 @@ class BytePairs:
         if missing := [x for x in range(256) if bytes([x]) not in self.ranks]:
             raise ValueError(f"{path} lacks {len(missing)} single bytes")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_id = pa.array([self.tokens.get(x) for x in range(1 + max(self.tokens))], pa.binary())
         self.find = regex.compile(pattern).findall
         # The two tokens whose merge makes a token. Merges never end in a token
         # without such parts; it only stands for a cut that equals it.
@@ -151,8 +153,12 @@ class BytePairs:
         """The ids of a text; words, with their space, are encoded once and remembered."""
         return b"".join(map(self.words.__getitem__, _WORD_START.split(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, rows: list[bytes | None]) -> pa.Array:
+        """The bytes that each row of ids stands for."""
+        ids = pa.array(np.frombuffer(b"".join(x or b"" for x in rows), "<u4"))
+        ends = np.cumsum([0, *(len(x or b"") // 4 for x in rows)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.by_id.take(ids), mask=pa.array([x is None for x in rows], pa.bool_()))
+        return pc.binary_join(lists, b"")
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +187,6 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @arrow_udf(BinaryType())
     def data(rows: pa.Array) -> pa.Array:
-        codec = _vocabulary(ranks)
-        return pa.array([None if x is None else codec.decode(x) for x in rows.to_pylist()], pa.binary())
+        return _vocabulary(ranks).decode(rows.to_pylist())
 
     return data(ids)

@@ -27,10 +27,11 @@ def test_random_texts_equal_the_librarys(name):
     codec = byte_pairs.BytePairs(_path(name))
     library, rng = _library(codec), random.Random(4)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(5000)] + ["ab" * 50_000, "a" * 30_000, " " * 5000]
-    for text in texts:
-        ids = codec.encode(text)
+    rows = [codec.encode(text) for text in texts]
+    for text, ids in zip(texts, rows):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+    assert codec.decode([*rows, None]).to_pylist() == [*(x.encode() for x in texts), None]
+    assert codec.decode([]).to_pylist() == []
 
 
 def test_a_token_that_merges_cannot_make_stands_for_a_whole_cut_only(tmp_path):
