@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import mixing, set_join
 from marketlake.llm.mixing import MOST, mix_sources
-from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, _passages, large_blocks, remove_repeats
+from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, ReferenceBlock, _passages, large_blocks, remove_repeats
 from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
 
 
@@ -102,7 +102,7 @@ def test_windows_around_a_shared_passage_do_not_fill_one_block(spark):
     rows = [(i, " ".join(f"a{i}_{k}" for k in range(40)) + f" {shared} " + " ".join(f"b{i}_{k}" for k in range(40))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
     large = large_blocks(docs, 500, 1)
-    assert len(large)
+    assert large.any()
     held = docs.mapInArrow(lambda batches: _passages(batches, large), _PASSAGES).where("windows is not null").groupBy("block").agg(F.sum("length").alias("n"))
     assert held.agg(F.max("n")).first()[0] <= 500
 
@@ -121,6 +121,34 @@ def test_repeats_match_a_plain_scan(documents, block_windows):
     found = remove_repeats(documents, block_windows, measured=1).collect()
     assert len(found) == documents.count()
     assert {x.doc_id: (x.n_words, x.n_removed, x.kept) for x in found if x.doc_id} == want
+    texts = {i: (text or "").encode().split() for i, text in rows}
+    for x in found:
+        for first, n_words, source in x.factors:
+            assert source < x.doc_id and n_words >= WINDOW
+            held = {tuple(texts[source][k : k + WINDOW]) for k in range(len(texts[source]))}
+            assert all(tuple(texts[x.doc_id][k : k + WINDOW]) in held for k in range(first, first + n_words - WINDOW + 1))
+
+
+def test_a_block_is_parsed_by_longest_matches():
+    block = ReferenceBlock()
+    assert block.parse([1, 2, 3, 4], 10) == []
+    assert block.parse([3, 4, 5, 3, 4, 5], 11) == [(0, 2, 10), (3, 2, 10)]  # its own 5 is no match
+    assert block.parse([9, 1, 2, 3, 4, 5, 2], 12) == [(1, 4, 10), (5, 1, 11), (6, 1, 10)]
+    assert block.parse([], 13) == []
+
+
+@pytest.mark.parametrize("block_windows", [0, BLOCK_WINDOWS])
+@pytest.mark.parametrize("parts", [1, 8])
+def test_a_long_copied_passage_is_one_factor(spark, parts, block_windows):
+    passage, other = (" ".join(f"{x}{k}" for k in range(300)) for x in "po")
+    rows = [(1, passage), (2, other), (3, " ".join(f"a{k}" for k in range(40)) + f" {passage} b"), (4, f"{other} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts, "doc_id")
+    found = {x.doc_id: [tuple(f) for f in x.factors] for x in remove_repeats(docs, block_windows, measured=1).collect()}
+    assert found == {1: [], 2: [], 3: [(40, 300, 1)], 4: [(0, 300, 2), (300, 300, 1)]}
+
+
+def test_repeats_of_no_documents(documents):
+    assert remove_repeats(documents.limit(0)).collect() == []
 
 
 def test_mix_meets_its_targets(spark):
