@@ -9,10 +9,11 @@ it starts from, and return what they wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import config
 from .operators import correlation, filters, fx, merge, quality, series, staging
-from .plans import history, layers, loads, marts, monitoring, publishing, reports
+from .plans import analysis, history, layers, loads, marts, monitoring, publishing, reports
 from .session import new_run_folder, run_database
 from .streaming import ingest
 from .sources import landed
@@ -550,6 +551,37 @@ def ingestion_health(spark, tables_dir):
     return monitoring.ingestion_health(t.ingestion_log, t.landed_bars, t.landed_fx, t.instruments)
 
 
+def delivery_lags(spark, tables_dir):
+    """How many days after its trading day a bar first lands and stops changing."""
+    return monitoring.delivery_lags(_normalized(_tables(spark, tables_dir)))
+
+
+# -- analysis ----------------------------------------------------------------------
+def drawdown_history(spark, tables_dir):
+    """Every fall of a ticker from its highest close: how deep, how long, and when it recovered."""
+    return analysis.drawdown_history(_daily(_tables(spark, tables_dir)))
+
+
+def ranking_backtest(spark, tables_dir):
+    """USD return in the following month per decile of the 30-day return ranking."""
+    t = _tables(spark, tables_dir)
+    daily = _daily(t)
+    closes = marts.usd_close_all_currencies(daily, t.instruments, _staged_rates(t))
+    return analysis.ranking_backtest(daily, closes, correlation.benchmark_tickers(t.watchlist))
+
+
+def restatement_impact(spark, tables_dir):
+    """Daily prices and returns that change once late vendor corrections count."""
+    t = _tables(spark, tables_dir)
+    stored = t.price_history
+    inserted = merge.price_inserts(landed.first_bars(t.landed_bars, t.instruments), stored, config.DEFAULT_NOW)
+    restated = history.restate_price_history(stored, _normalized(t)).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    before, after = (
+        marts.mart_daily_performance(staging.stg_price_history(prices)) for prices in (stored.unionByName(inserted), restated)
+    )
+    return analysis.restatement_impact(before, after)
+
+
 # -- layer scans and the audit log ----------------------------------------------------
 def scan_layer_table(spark, tables_dir):
     """The raw price table as a layer scan: stored snapshot plus appended loads."""

@@ -122,3 +122,37 @@ def ingestion_health(
     return both.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(x) for x in counts]).withColumn(
         "rejected_share", F.try_divide("rejected_rows", "input_rows")
     )
+
+
+def delivery_lags(bars: DataFrame) -> DataFrame:
+    """Per number of days after the trading day: the bars that first landed then,
+    and those that changed no more from then on.
+
+    ``bars`` are normalised landed bars. Bars from before their ticker's first
+    delivery are backfill and left out, as are rows without a landing time.
+    ``settled_share`` is the share of bars settled so far: a load that looks back
+    n days misses no correction for the share at lag n. Repeated deliveries are
+    merged before the shuffle.
+    """
+    utc_day = lambda at: local_date(F.col(at), F.lit("UTC"))
+    version = F.struct("open", "high", "low", "close", "volume")
+    landed_bars = bars.where("landed_at is not null and date is not null")
+    versions = landed_bars.groupBy("ticker", "date", "landed_at").agg(F.min(version).alias("least"), F.max(version).alias("most"))
+    # A delivery starts a new state unless it and the one before hold one and the same version.
+    order = Window.partitionBy("ticker", "date").orderBy("landed_at")
+    same = F.col("least").eqNullSafe(F.col("most")) & F.lag("least").over(order).eqNullSafe(F.col("least")) & F.lag("most").over(order).eqNullSafe(F.col("least"))
+    states = versions.withColumn("changed", F.lag("landed_at").over(order).isNull() | ~same)
+    delivered = states.groupBy("ticker", "date").agg(F.min("landed_at").alias("first"), F.max(F.when(F.col("changed"), F.col("landed_at"))).alias("settled"))
+    began = landed_bars.groupBy("ticker").agg(F.min("landed_at").alias("began"))
+    current = delivered.join(began, "ticker").where(F.col("date") >= utc_day("began"))
+
+    lag = lambda at: F.datediff(utc_day(at), "date").cast("long")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    events = F.array(
+        F.struct(lag("first").alias("lag_days"), one.alias("first_delivered"), none.alias("settled")),
+        F.struct(lag("settled").alias("lag_days"), none.alias("first_delivered"), one.alias("settled")),
+    )
+    lags = current.select(F.inline(events)).groupBy("lag_days").agg(F.sum("first_delivered").alias("first_delivered"), F.sum("settled").alias("settled"))
+    # One row per lag, so a few thousand rows at most meet in these windows.
+    so_far, all_lags = Window.partitionBy(F.lit(0)).orderBy("lag_days"), Window.partitionBy(F.lit(0))
+    return lags.withColumn("settled_share", F.sum("settled").over(so_far) / F.sum("settled").over(all_lags))

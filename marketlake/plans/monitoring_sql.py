@@ -9,7 +9,30 @@ def _q(ctes: str, select: str) -> str:
     return f"WITH {ctes.strip()}\n{select}\n"
 
 
+# For each delivery, whether any later or equally late one of its bar differs.
+DELIVERY_LAGS = _q(
+    NORMALIZED + """,
+deliveries AS (SELECT DISTINCT ticker, date, landed_at, (open, high, low, close, volume)::VARCHAR AS version FROM normalized WHERE landed_at IS NOT NULL AND date IS NOT NULL),
+began AS (SELECT ticker, CAST(min(landed_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM deliveries GROUP BY ticker),
+states AS (
+    SELECT d.*, (SELECT count(DISTINCT version) FROM deliveries l WHERE l.ticker = d.ticker AND l.date = d.date AND l.landed_at >= d.landed_at) AS versions
+    FROM deliveries d JOIN began b ON b.ticker = d.ticker AND d.date >= b.day
+),
+bars AS (
+    SELECT date, min(landed_at) AS first, coalesce(min(landed_at) FILTER (WHERE versions = 1), max(landed_at)) AS settled
+    FROM states GROUP BY ticker, date
+),
+lags AS (
+    SELECT CAST(first AT TIME ZONE 'UTC' AS DATE) - date AS lag_days, 1 AS f, 0 AS s FROM bars
+    UNION ALL SELECT CAST(settled AT TIME ZONE 'UTC' AS DATE) - date, 0, 1 FROM bars
+)""",
+    """SELECT lag_days, CAST(sum(f) AS BIGINT) AS first_delivered, CAST(sum(s) AS BIGINT) AS settled,
+       sum(sum(s)) OVER (ORDER BY lag_days) / (SELECT count(*) FROM bars) AS settled_share
+FROM lags GROUP BY lag_days""",
+)
+
 REFERENCE_SQL = {
+    "delivery_lags": DELIVERY_LAGS,
     "ingestion_health": _q(
         NORMALIZED + "," + PAYLOADS + """,
 input AS (
