@@ -582,6 +582,11 @@ def restatement_impact(spark, tables_dir):
     return analysis.restatement_impact(before, after)
 
 
+def volatility_forecast(spark, tables_dir):
+    """Each ticker's volatility 30 rows ahead, and how the same forecast did 30 rows ago."""
+    return analysis.volatility_forecast(_daily(_tables(spark, tables_dir)))
+
+
 # -- layer scans and the audit log ----------------------------------------------------
 def scan_layer_table(spark, tables_dir):
     """The raw price table as a layer scan: stored snapshot plus appended loads."""

@@ -1,5 +1,6 @@
 """Questions about the prices themselves: how deep and long they fell, whether
-past returns say anything about later ones, and what late corrections change."""
+past returns say anything about later ones, what late corrections change, and how
+volatile prices will be."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from ..operators.series import by_ticker
 from .marts import period_returns_history
 
 DECILES = 10
+#: Rows that a volatility forecast looks ahead, and those that a ticker needs for one.
+AHEAD = 30
+FORECAST_ROWS = 60
+#: The logarithm of the largest forecast, so that none is infinite.
+LARGEST_LOG = 700.0
 #: Columns of the daily mart that a correction can change, and their short names.
 RESTATED_METRICS = {"close_price": "close", "daily_return_pct": "return", "rolling_30d_volatility": "volatility"}
 
@@ -99,3 +105,54 @@ def restatement_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(~same, "changed")
     metrics = [f"{short}_{name}" for short in RESTATED_METRICS.values() for name in ("before", "after")]
     return both.select("ticker", "price_date", change.alias("change"), *metrics).where("change is not null")
+
+
+def volatility_forecast(daily: DataFrame) -> DataFrame:
+    """Per ticker: its 30-row volatility as expected ``AHEAD`` rows after its last
+    one, and the same forecast made ``AHEAD`` rows ago beside what came true.
+
+    Volatility returns to a ticker's usual level, the geometric mean of its daily
+    moves so far, which a few wrong prices hardly change. How much of the distance
+    lasts is fitted for all tickers together, by a regression on logarithms over
+    the whole history. The forecast of the past is fitted without the last
+    ``AHEAD`` rows of any ticker. Tickers with fewer than ``FORECAST_ROWS`` rows
+    are left out; those that never moved are expected at 0.
+    """
+    def log(x: Column) -> Column:
+        return F.when((x > 0) & _finite(x), F.ln(x))  # else NULL, which the sums skip
+
+    so_far = by_ticker().rowsBetween(Window.unboundedPreceding, 0)
+    rows = daily.select(
+        "ticker", "price_date",
+        F.col("rolling_30d_volatility").alias("volatility"),
+        F.avg(log(F.abs("daily_return_pct"))).over(so_far).alias("level"),
+        (F.count("*").over(Window.partitionBy("ticker")) - F.row_number().over(by_ticker())).alias("left"),
+        F.lead("rolling_30d_volatility", AHEAD).over(by_ticker()).alias("outcome"),
+    )
+    rows = rows.withColumn("distance", log(F.col("volatility")) - F.col("level"))
+
+    def fitted(left: int) -> Column:
+        """Slope and intercept over the rows whose outcome has ``left`` rows after it."""
+        known = rows.where(F.col("left") >= left + AHEAD).withColumn("later", log(F.col("outcome")) - F.col("level"))
+        slope, start = (F.coalesce(f("later", "distance"), F.lit(0.0)) for f in (F.regr_slope, F.regr_intercept))
+        return known.agg(F.struct(slope.alias("slope"), start.alias("start"))).scalar()
+
+    def row_with(left: int) -> Column:
+        return F.max(F.when(F.col("left") == left, F.struct("price_date", "volatility", "level", "distance")))
+
+    def expected(row: str, fit: str) -> Column:
+        distance = F.col(f"{fit}.start") + F.col(f"{fit}.slope") * F.coalesce(f"{row}.distance", F.lit(0.0))
+        forecast = F.col(f"{row}.level") + distance
+        return F.when(forecast.isNull(), 0.0).otherwise(F.exp(F.least(forecast, F.lit(LARGEST_LOG))))
+
+    ends = rows.groupBy("ticker").agg(F.count("*").alias("rows"), row_with(0).alias("last"), row_with(AHEAD).alias("test"))
+    ends = ends.where(F.col("rows") >= FORECAST_ROWS).withColumns({"fit": fitted(0), "test_fit": fitted(AHEAD)})
+    return ends.select(
+        "ticker",
+        F.col("last.price_date").alias("latest_date"),
+        expected("last", "fit").alias("forecast"),
+        F.col("test.price_date").alias("test_date"),
+        expected("test", "test_fit").alias("test_forecast"),
+        F.col("test.volatility").alias("naive"),
+        F.col("last.volatility").alias("actual"),
+    )

@@ -3,6 +3,8 @@ by hand. All tickers, prices and deliveries are made up for the tests."""
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from builders import d
@@ -79,3 +81,23 @@ def test_bars_settle_with_their_last_change(spark):
     for copies in (1, 2):
         found = monitoring.delivery_lags(spark.createDataFrame(rows * copies, schemas.PRICE_BATCH)).orderBy("lag_days").collect()
         assert [tuple(x) for x in found] == want
+
+
+def test_volatility_forecasts_beat_the_latest_volatility(spark):
+    days = [d("2023-01-02") + dt.timedelta(i) for i in range(260)]
+
+    def forecasts(change):
+        rows = []
+        for t in range(120):
+            moves = np.random.default_rng(t).normal(size=260) * (0.5 + t / 40)
+            moves[-30:] *= change
+            rows += [(f"T{t:03d}", day, m, s) for day, m, s in zip(days, moves.tolist(), pd.Series(moves).rolling(30, 2).std().tolist())]
+        rows += [("SHORT", day, 1.0, 1.0) for day in days[:59]] + [("STILL", day, 0.0, 0.0) for day in days[:60]] + [("EMPTY", day, None, None) for day in days[:60]]
+        return analysis.volatility_forecast(spark.createDataFrame(rows, "ticker string, price_date date, daily_return_pct double, rolling_30d_volatility double")).toPandas().set_index("ticker")
+
+    found = forecasts(1.0)
+    assert len(found) == 122 and "SHORT" not in found.index and found.forecast["STILL"] == found.forecast["EMPTY"] == 0
+    assert (found.test_date["T000"], found.latest_date["T000"]) == (days[-31], days[-1])
+    tickers = found.filter(like="T0", axis=0)
+    assert (tickers.test_forecast - tickers.actual).abs().median() < 0.9 * (tickers.naive - tickers.actual).abs().median()
+    assert np.allclose(forecasts(5.0).test_forecast, found.test_forecast)
