@@ -13,11 +13,13 @@ the few shingles at its front: two similar sets must share some of them.
 The boundary is the largest size at which the pairs cost less than the lists
 they spare (``subset_boundary``); small sets close to it enter both.
 
-Sets that share a list are first compared with two of its members. One is the set
-with the least shingles of its own, such as the page that all others were copied
-from, so a group of thousands of near copies costs about as many comparisons as
-it has members. This is repeated while it finds links and the lists still hold many
-pairs. Whatever it has not brought together is joined within the lists, but only with sets of the
+Most lists are short. All pairs of a short list are taken at once, where the list is
+read, and the list is done with: near copies share dozens of them, and hold each other
+in every one. Sets that share a long list are first compared with two of its members.
+One is the set with the least shingles of its own, such as the page that all others
+were copied from, so a group of thousands of near copies costs about as many comparisons
+as it has members. This is repeated while it finds links and the lists still hold many
+pairs of sets that are not yet linked. Whatever it has not brought together is joined within the lists, but only with sets of the
 sizes that its place in the list allows: the further back in a set's order its
 first common shingle stands, the less can follow, and the smaller a similar set
 must be (``reach``). Pages that share a template but are not similar so never meet
@@ -42,7 +44,9 @@ PERCENT = 80
 #: Counters of the shingle frequency sketch: 16 MB in all, at any input size.
 SKETCH_BITS = 22
 SKETCH_PARTS = 16
-#: Times that each list is compared with two of its sets before all else is, at
+#: Sets in a list of which all pairs are taken at once: some 4 pairs for each at most.
+SHORT_LIST = 8
+#: Times that each long list is compared with two of its sets before all else is, at
 #: most, and the pairs for each row of the lists up to which all else can follow.
 STAR_ROUNDS = 3
 PAIRS_PER_ROW = 8
@@ -218,8 +222,29 @@ def _may_meet(rows: pa.Table) -> np.ndarray:
     return keep
 
 
+def _met(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Of whole lists, sorted as for ``_may_meet``, the pairs of sets within each
+    other's reach in short ones, as (set_id, other), and the rows of long ones."""
+    rows = rows.filter(pa.array(_may_meet(rows)))
+    if not len(rows):
+        return
+    key, share, size, reach = (rows[x].to_numpy() for x in ("key", "share", "size", "reach"))
+    _, at, lengths = np.unique(key, return_inverse=True, return_counts=True)
+    short = (lengths[at] <= SHORT_LIST) & (share == 0)
+    near = lambda i, j: i[short[i] & (key[i] == key[j]) & (size[j] <= reach[i]) & (size[i] <= reach[j])]
+    firsts = [near(np.arange(len(key) - step), np.arange(step, len(key))) for step in range(1, min(SHORT_LIST, len(key)))]
+    if firsts:
+        sets, left = rows["set_id"].to_numpy(), np.concatenate(firsts)
+        right = left + np.repeat(np.arange(1, len(firsts) + 1), [len(x) for x in firsts])
+        pairs = pa.table({"set_id": sets[left], "other": sets[right]}).group_by(["set_id", "other"]).aggregate([])
+        blank = {x: pa.nulls(len(pairs), rows.schema.field(x).type) for x in rows.schema.names if x != "set_id"}
+        yield from pa.table({**blank, "set_id": pairs["set_id"], "other": pairs["other"]}).select([*rows.schema.names, "other"]).combine_chunks().to_batches()
+    rows = rows.filter(pa.array(~short))
+    yield from rows.append_column("other", pa.nulls(len(rows), pa.int64())).combine_chunks().to_batches()
+
+
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows for which ``_may_meet`` holds; lists are taken whole."""
+    """What ``_met`` finds; lists are taken whole."""
     held = None
     for batch in batches:
         if not len(batch):
@@ -228,10 +253,10 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = held["key"].to_numpy()
         last = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
         if last >= BLOCK_ROWS:
-            yield from held[:last].filter(pa.array(_may_meet(held[:last]))).combine_chunks().to_batches()
+            yield from _met(held[:last])
             held = held[last:]
     if held is not None and len(held):
-        yield from held.filter(pa.array(_may_meet(held))).combine_chunks().to_batches()
+        yield from _met(held)
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -331,14 +356,16 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
     emit = _postings(sketch, boundary, list_rows)
     schema = "key long, share int, set_id long, size int, reach int, common int"
     lists = docs.mapInArrow(emit, schema).repartition("key", "share").sortWithinPartitions("key", "share", "size", "set_id")
-    lists = stored(lists.mapInArrow(_meeting, schema).drop("share"))
+    lists = stored(lists.mapInArrow(_meeting, f"{schema}, other long").drop("share"))
+    pairs = lists.where("other is not null").select(*_pair(F.col("set_id"), F.col("other")))
 
     own = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
     owners = stored(own)
-    wanted = stored(lists.select("set_id").distinct().join(owners, "set_id").select("set_id", "first.*"))
+    wanted = stored(lists.select(F.explode(F.array("set_id", F.coalesce("other", "set_id"))).alias("set_id")).distinct().join(owners, "set_id").select("set_id", "first.*"))
     texts = docs.join(_small(wanted), ["doc_id", "version"]).dropDuplicates(["set_id"]).select("set_id", "text")
     sets = stored(texts.mapInArrow(_profiled, "set_id long, size int, profile binary, shingles binary"))
 
+    lists = lists.where("other is null").drop("other")
     placed, links = lists.withColumns({"component": F.col("set_id"), "first_in": F.col("reach") >= F.col("size")}), None
     for turn in range(STAR_ROUNDS):
         order = F.xxhash64("set_id", F.lit(turn))
@@ -348,16 +375,16 @@ def near_duplicates(docs: DataFrame, list_rows: int = LIST_ROWS) -> DataFrame:
         ends = ends.select("key", F.explode(F.array("low", "high")).alias("end"))
         near = (F.col("size") <= F.col("end.reach")) & (F.col("end.size") <= F.col("reach"))
         stars = placed.join(ends, "key").where((F.col("component") != F.col("end.component")) & near)
-        found = _links(stored(stars.select(*_pair(F.col("set_id"), F.col("end.set_id"))).distinct()), sets)
+        stars = stars.select(*_pair(F.col("set_id"), F.col("end.set_id")))
+        found = _links(stored((stars if turn else stars.unionByName(pairs)).distinct()), sets)
         links = found if links is None else links.unionByName(found)
         placed = placed.drop("component").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
         placed = stored(placed.withColumn("component", F.coalesce("component", "set_id")))
-        lists = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count_if("first_in").alias("firsts"), F.count("*").alias("rows")
-        )
-        lists = stored(lists.where("low < high and firsts > 0"))
+        groups = placed.groupBy("key", "component").agg(F.count_if("first_in").alias("firsts"), F.count("*").alias("rows"))
+        apart = F.sum("firsts") * F.sum("rows") - F.sum(F.col("firsts") * F.col("rows"))
+        lists = stored(groups.groupBy("key").agg(apart.alias("pairs"), F.sum("rows").alias("rows")).where("pairs > 0"))
         placed = placed.join(lists.select("key"), "key")
-        work = lists.agg(F.sum(F.col("firsts") * F.col("rows")).alias("pairs"), F.sum("rows").alias("rows")).first()
+        work = lists.agg(F.sum("pairs").alias("pairs"), F.sum("rows").alias("rows")).first()
         if (work["pairs"] or 0) <= PAIRS_PER_ROW * (work["rows"] or 0) or (turn and found.isEmpty()):
             break
     more = _links(stored(candidates(placed)), sets)

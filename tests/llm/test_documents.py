@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import mixing, set_join
 from marketlake.llm.mixing import MOST, mix_sources
 from marketlake.llm.repeats import _PASSAGES, BLOCK_WINDOWS, WINDOW, ReferenceBlock, _passages, large_blocks, remove_repeats
-from marketlake.llm.set_join import LIST_ROWS, SKETCH_BITS, _postings, _set_id, _sets, _slots, candidates, near_duplicates
+from marketlake.llm.set_join import LIST_ROWS, SHORT_LIST, SKETCH_BITS, _meeting, _postings, _set_id, _sets, _slots, candidates, near_duplicates
 
 
 def shingles(text):
@@ -86,6 +86,19 @@ def test_pairs_grow_with_the_rows_of_a_template_and_of_near_copies(spark, monkey
     assert sum(compared[:cut]) >= 149 and sum(compared[cut:]) <= 3 * sum(compared[:cut])
 
 
+def test_two_copies_meet_once_however_many_short_lists_they_share():
+    """Lists of up to SHORT_LIST sets are settled where they are read; only longer ones, and parts of split ones, go on."""
+    row = lambda key, share, owner, size, reach: {"key": key, "share": share, "set_id": owner, "size": size, "reach": reach, "common": 0}
+    copies = [row(key, 0, owner, 100 + owner, 120) for key in range(500) for owner in (1, 2)]
+    apart = [row(600, 0, 3, 10, 12), row(600, 0, 4, 12, 15), row(600, 0, 5, 14, 17), row(600, 0, 6, 90, 99)]
+    long = [row(700, 0, owner, 50, 60) for owner in range(SHORT_LIST + 1)]
+    split = [row(800, 1, 7, 50, 60)]
+    schema = pa.schema([(x, pa.int64() if x in ("key", "set_id") else pa.int32()) for x in copies[0]])
+    found = pa.Table.from_batches(_meeting(pa.Table.from_pylist(copies + apart + long + split, schema).to_batches(max_chunksize=100))).to_pylist()
+    assert sorted((x["set_id"], x["other"]) for x in found if x["other"] is not None) == [(1, 2), (3, 4), (4, 5)]
+    assert [{k: v for k, v in x.items() if k != "other"} for x in found if x["other"] is None] == long + split
+
+
 def test_split_lists_lose_no_link(documents):
     found = near_duplicates(documents, list_rows=1)
     assert sorted(found.select("doc_id", "component_id").collect(), key=str) == sorted(
