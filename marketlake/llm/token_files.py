@@ -6,6 +6,7 @@ reader skip the stripes that do not hold the documents it looks for.
 """
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,44 +18,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-#: Words whose ids a task remembers; the rest are encoded anew.
+#: Words, and pieces of words, whose ids a task remembers; the rest are encoded anew.
 REMEMBERED = 300_000
+#: Letters and marks that Unicode's normal forms leave alone. Apostrophes and digits
+#: are not among them, as vocabularies may cut words there by rules of their own.
+_LETTERS, _MARKS = "a-zß-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+_PLAIN = re.compile(f"[A-ZÀ-ÖØ-Þ{_LETTERS}{_MARKS}]+")
+_PIECES = re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
 STRIPE_BYTES = 16 << 20
 
 _ROW = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-    from tokenizers import Tokenizer
+class WordIds:
+    """The ids of words as 32-bit integers, by a tokenizer that treats words apart.
 
-    return Tokenizer.from_file(path), {}
+    Most new words of a text are known ones with other capitals or with a comma. If
+    the tokenizer ignores case, keeps letters and marks apart and marks the ends of
+    such pieces in its vocabulary, words are put together from remembered pieces,
+    and all new pieces of a text are encoded in one go. Other words are encoded whole.
+    """
 
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words, self.pieces = tokenizer, {}, {}
+        self.special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        plain = [chr(x) for x in range(256) if _PLAIN.fullmatch(chr(x))]
+        letters, marks = ("".join(x for x in plain if x.isalpha() == y) for y in (True, False))
+        self.by_piece = bool(suffix) and tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+        if self.by_piece:
+            cut = tokenizer.pre_tokenizer.pre_tokenize_str(letters.lower() + marks + letters.lower())
+            self.by_piece = tokenizer.normalizer.normalize_str(letters + marks) == letters.lower() + marks and len(cut) == 3
+            vocabulary = tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix or "")]] = True
+
+    def _whole(self, words: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, np.int32).tobytes()
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.int32)
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        if len(ends) == len(pieces):
+            ids = ids.tobytes()
+            self.pieces.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        else:  # a piece without an end of its own
+            self.pieces.update(zip(pieces, self._whole(pieces)))
+
+    def _learn(self, words: set[str]) -> None:
+        cut = {}
+        if self.by_piece:
+            cut = {x: _PIECES.findall(x.lower()) for x in words if _PLAIN.fullmatch(x) and not any(map(x.__contains__, self.special))}
+            if len(self.pieces) > REMEMBERED:
+                self.pieces.clear()
+            if new := list({y for x in cut.values() for y in x if y not in self.pieces}):
+                self._learn_pieces(new)
+            self.words.update((x, b"".join(map(self.pieces.__getitem__, y))) for x, y in cut.items())
+        if rest := [x for x in words if x not in cut]:
+            self.words.update(zip(rest, self._whole(rest)))
+
+    def __call__(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if missing := {x for x in words if x not in self.words}:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+                missing = set(words)
+            self._learn(missing)
+        return b"".join(map(self.words.__getitem__, words))
 
-def _ids(text: str, path: str) -> bytes:
-    """The text's ids as 32-bit integers; words are encoded once and remembered.
 
-    The vocabulary must treat words apart and drop the space between them.
-    """
-    tokenizer, known = _tokenizer(path)
-    words = text.replace("\n", " ").split(" ")
-    if missing := list({x for x in words if x not in known}):
-        if len(known) > REMEMBERED:
-            known.clear()
-            missing = list(set(words))
-        for word, found in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.int32).tobytes()
-    return b"".join(map(known.__getitem__, words))
+@lru_cache(maxsize=2)
+def _word_ids(path: str) -> WordIds:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
+    from tokenizers import Tokenizer
+
+    return WordIds(Tokenizer.from_file(path))
 
 
 def _encode(tokenizer: str, end_id: int):
     end = np.array([end_id], np.int32).tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = 0
+        start, encode = 0, _word_ids(tokenizer)
         for batch in batches:
-            ids = [_ids(x or "", tokenizer) + end for x in batch.column("text").to_pylist()]
+            ids = [encode(x or "") + end for x in batch.column("text").to_pylist()]
             lengths = np.array([len(x) // 4 for x in ids], np.int64)
             offsets = np.concatenate([[0], np.cumsum(lengths)])
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))

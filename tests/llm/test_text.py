@@ -50,6 +50,19 @@ def test_token_files_read_back(spark, documents, scratch):
         start += row.n_tokens
 
 
+def test_new_words_are_put_together_from_known_pieces():
+    # Made-up words, among them control strings of the vocabulary.
+    library = Tokenizer.from_file(WORDS)
+    encode, calls = token_files.WordIds(library), []
+    whole = encode._whole
+    encode._whole = lambda words: calls.extend(words) or whole(words)
+    odd = [a + b + c for a in ["a", "É", ",", "<|", "'", "5", "ñ", "<|endoftext|>"] for b in ["ab", "É", "|>", "'", "7", "_", "e\u0301"] for c in ["s", "Z.", "é'", "\x85", "\u2028x"]]
+    for text in ["Known words, then", "known, WORDS then. (Then)", "", " ".join(odd), *odd]:
+        assert np.frombuffer(encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+        if text.startswith("known"):
+            assert calls == [] and set(encode.pieces) == {"known", "words", "then", ",", ".", "(", ")"}
+
+
 def test_chat_round_trip_and_loss_mask(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", r"<\|im_start|> a"), (1, 2, "assistant", None), (2, 0, None, ""), (None, 0, "user", "x")]
