@@ -63,6 +63,26 @@ def test_new_words_are_put_together_from_known_pieces():
             assert calls == [] and set(encode.pieces) == {"known", "words", "then", ",", ".", "(", ")"}
 
 
+def test_pieces_in_use_are_not_encoded_anew(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 2)
+    library = Tokenizer.from_file(WORDS)
+    encode, learned = token_files.WordIds(library), []
+    learn = encode._learn_pieces
+    encode._learn_pieces = lambda pieces: learned.extend(pieces) or learn(pieces)
+    for text in ["often one two", "Often three", "often, four", "five OFTEN"]:
+        assert np.frombuffer(encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert learned.count("often") == 1
+
+
+def test_a_column_is_encoded_as_its_texts_are():
+    texts = ["left out", None, "", "Ends with a", "word, É×é 2nd", " \n ", "\nit's 中文 \t<b>x</b>", "", None]
+    library, encode = Tokenizer.from_file(WORDS), token_files.WordIds(Tokenizer.from_file(WORDS))
+    for column in (pa.array(texts)[1:], pa.array([None, ""]), pa.array([], pa.string())):
+        ids, bounds = encode.column(column)
+        found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert found == [library.encode(x or "", add_special_tokens=False).ids for x in column.to_pylist()]
+
+
 def test_chat_round_trip_and_loss_mask(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", r"<\|im_start|> a"), (1, 2, "assistant", None), (2, 0, None, ""), (None, 0, "user", "x")]
