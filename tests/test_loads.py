@@ -14,6 +14,7 @@ from builders import d
 from marketlake import schemas
 from marketlake.plans import layers, loads
 from marketlake.sources import landed
+from marketlake.sources.turns import Files
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import ingest
 
@@ -319,6 +320,15 @@ def test_a_failed_micro_batch_is_raised_and_read_again(spark, scratch, monkeypat
     assert wh.quarantine().count() == 1  # set aside once, though read twice
 
 
+def test_one_of_several_writers_creates_a_file(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    files = Files(spark, scratch)
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(100):
+            assert sum(pool.map(lambda _: files.create(f"{scratch}/turns/{number}"), range(8))) == 1
+
+
 def test_two_merges_at_once_insert_each_key_once(spark, scratch):
     from concurrent.futures import ThreadPoolExecutor
 
